@@ -93,7 +93,7 @@ def gram_cells(df: DataFrame, col: str, dim: int) -> DataFrame:
     return cells.select("i", "j", F.round("v").cast("long").alias("value"))
 
 
-def _collect_cells(cells: DataFrame, rows: int, cols: int) -> tuple[float, np.ndarray, np.ndarray]:
+def collect_cells(cells: DataFrame, rows: int, cols: int) -> tuple[float, np.ndarray, np.ndarray]:
     """Assemble summed cells on the driver (at most (rows + 1) x cols numbers, via Arrow)."""
     t = cells.toArrow()
     i = t.column("i").to_numpy()
@@ -132,7 +132,7 @@ def project_rows(df: DataFrame, col: str, dim: int, center: np.ndarray, basis: n
 
 def moments(df: DataFrame, col: str, dim: int, scale: float = 1.0) -> tuple[int, np.ndarray, np.ndarray]:
     """(n, mean, scatter about the mean) of the array column; d x d reaches the driver."""
-    n, s, g = _collect_cells(moment_cells(df, col, dim, scale), dim, dim)
+    n, s, g = collect_cells(moment_cells(df, col, dim, scale), dim, dim)
     if n == 0:
         return 0, np.zeros(dim), np.zeros((dim, dim))
     mean = s / n
@@ -226,10 +226,10 @@ def randomized_pca(df: DataFrame, col: str, dim: int, k: int, seed: int = 0,
     cached = df.select(col).persist()
     try:
         for _ in range(power_iterations + 1):
-            _, _, z = _collect_cells(moment_cells(cached, col, dim, center=mean, basis=q)
+            _, _, z = collect_cells(moment_cells(cached, col, dim, center=mean, basis=q)
                                      .filter(F.col("i") >= 0), dim, l)
             q, _ = np.linalg.qr(z)
-        _, _, z = _collect_cells(moment_cells(cached, col, dim, center=mean, basis=q)
+        _, _, z = collect_cells(moment_cells(cached, col, dim, center=mean, basis=q)
                                  .filter(F.col("i") >= 0), dim, l)
     finally:
         cached.unpersist()
