@@ -78,16 +78,16 @@ def _grad(spec: LinearSpec, f: np.ndarray, y: np.ndarray, extra: np.ndarray):
         r = f - y
         g = 2 * np.sign(r) * np.maximum(0.0, np.abs(r) - spec.epsilon)
     elif spec.loss == "nu_svc":
-        active = y * f < extra[None, :]
+        active = (y * f < extra[None, :]).astype(np.float64)
         g = -y * active
         g_extra = -spec.nu + active.mean(axis=0)
     elif spec.loss == "nu_svr":
         r = f - y
-        outside = np.abs(r) > extra[None, :]
+        outside = (np.abs(r) > extra[None, :]).astype(np.float64)
         g = np.sign(r) * outside
         g_extra = spec.nu - outside.mean(axis=0)
     elif spec.loss == "one_class":
-        active = f < extra[None, :]
+        active = (f < extra[None, :]).astype(np.float64)
         g = -active / spec.nu
         g_extra = -1.0 + active.mean(axis=0) / spec.nu
     else:
@@ -151,7 +151,11 @@ def fit_linear(shards: DataFrame, x_col: str, y_col: str, dim: int, spec: Linear
             for bt in batches:
                 if bt.num_rows:
                     xs.append(arrow_matrix(bt, x_col, dim) * scale)
-                    ys.append(bt.column(y_col).to_numpy(zero_copy_only=False))
+                    col = bt.column(y_col)
+                    if pa.types.is_list(col.type):
+                        ys.append(col.flatten().to_numpy(zero_copy_only=False).reshape(bt.num_rows, -1))
+                    else:
+                        ys.append(col.to_numpy(zero_copy_only=False))
             if not xs:
                 return
             x, yv = np.concatenate(xs), np.concatenate(ys)
