@@ -91,6 +91,8 @@ def grow(df: DataFrame, x_col: str, y_col: str, dim: int, depth: int, trees: int
     boosting weights and residuals); they must be picklable closures over
     small state.
     """
+    if depth > 20:
+        raise ValueError("heap-ordered trees are limited to depth 20")
     sc = df.sparkSession.sparkContext
     forest = Forest(trees, depth)
     rng = np.random.default_rng(seed)

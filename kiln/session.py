@@ -16,11 +16,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "kiln", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+                  app_name: str = "kiln", extra: dict | None = None,
+                  driver_memory: str = "12g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    ``driver_memory`` only matters in local mode, where the driver JVM also runs
+    the tasks.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
