@@ -344,3 +344,61 @@ def contract_status_multi_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     classes = sorted(r[0] for r in h.filter(F.col("Status").isNotNull())
                      .select("Status").distinct().collect())
     return multi_hot(h, HKEY, "Status", classes)
+
+
+# ---------------------------------------------------------------- arrears
+
+def payment_arrears(spark: SparkSession, base_dir: str, first: str = FIRST_MONTH,
+                    last: str = LAST_MONTH) -> DataFrame:
+    """Per contract and calendar month while it runs: payment due, payments received, shortfall.
+
+    The amount due is the payment history's value current at the month end
+    (the largest one when several changes tie), falling back to the contract's
+    own monthly payment. Received amounts are summed per (contract, month)
+    before the join, so a contract with very many payments is one row per
+    month. Months run from the contract's start month to its end month (or
+    ``last`` for open-ended contracts), clipped to ``first..last``.
+    """
+    f, l = parse_month(first, "first"), parse_month(last, "last")
+    if f > l:
+        raise ValueError(f"first month {first} is after last month {last}")
+    contracts = read_table(spark, base_dir, "contracts")
+    end_m = F.least(F.coalesce(month_index(F.col("EndDate")), F.lit(l)), F.lit(l))
+    start_m = F.greatest(month_index(F.col("StartDate")), F.lit(f))
+    months = (contracts.filter(start_m <= end_m)
+              .select("ID_Contracts", "MonthlyPayments", F.explode(F.sequence(start_m, end_m)).alias("__m")))
+    spans = month_spans(read_table(spark, base_dir, PAYMENT[0]), HKEY, PAYMENT[2], f, l, {PAYMENT[1]: "__due"})
+    due = spans.groupBy(F.col(HKEY).alias("ID_Contracts"), "__m").agg(F.max("__due").alias("__due"))
+    from kiln.plans.reports import distinct_payments
+    paid = (distinct_payments(read_table(spark, base_dir, "payments")
+                              .select("ID_Payment", "Contract_ID", "PaymentDate", "PaymentAmount"))
+            .groupBy(F.col("Contract_ID").alias("ID_Contracts"), month_index(F.col("PaymentDate")).alias("__m"))
+            .agg(F.sum("PaymentAmount").alias("__paid")))
+    out = months.join(due, ["ID_Contracts", "__m"], "left").join(paid, ["ID_Contracts", "__m"], "left")
+    due_amount = F.coalesce(F.col("__due"), F.col("MonthlyPayments"))
+    received = F.coalesce(F.col("__paid"), F.lit(0).cast("decimal(28,2)"))
+    return out.select("ID_Contracts", F.floor(F.col("__m") / 12).cast("int").alias("Year"),
+                      (F.col("__m") % 12 + 1).cast("int").alias("Month"),
+                      due_amount.cast("decimal(18,2)").alias("Due"), received.cast("decimal(28,2)").alias("Received"),
+                      (due_amount - received).cast("decimal(28,2)").alias("Shortfall"))
+
+
+PAYMENT_ARREARS_SQL = f"""
+WITH m AS (SELECT CAST(d AS DATE) AS ms, last_day(CAST(d AS DATE)) AS me
+           FROM generate_series(DATE '{FIRST_MONTH}-01', DATE '{LAST_MONTH}-01', INTERVAL 1 MONTH) t(d)),
+     cm AS (SELECT c.ID_Contracts, c.MonthlyPayments, m.ms, m.me FROM contracts c JOIN m
+            ON date_trunc('month', c.StartDate) <= m.ms
+           AND (c.EndDate IS NULL OR date_trunc('month', c.EndDate) >= m.ms)),
+     l AS (SELECT cm.ID_Contracts, cm.ms, MAX(h.PaymentChangeDate) AS L FROM cm JOIN contractpaymenthistory h
+           ON h.ID_Contract_Contracts = cm.ID_Contracts AND h.PaymentChangeDate <= cm.me GROUP BY 1, 2),
+     due AS (SELECT l.ID_Contracts, l.ms, MAX(h.MonthlyPayment) AS d FROM l JOIN contractpaymenthistory h
+             ON h.ID_Contract_Contracts = l.ID_Contracts AND h.PaymentChangeDate = l.L GROUP BY 1, 2),
+     p AS (SELECT DISTINCT ID_Payment, Contract_ID, PaymentDate, PaymentAmount FROM payments),
+     paid AS (SELECT Contract_ID, date_trunc('month', PaymentDate) AS ms, SUM(PaymentAmount) AS s FROM p GROUP BY 1, 2)
+SELECT cm.ID_Contracts, CAST(year(cm.ms) AS INTEGER) AS Year, CAST(month(cm.ms) AS INTEGER) AS Month,
+       CAST(COALESCE(due.d, cm.MonthlyPayments) AS DECIMAL(18,2)) AS Due,
+       CAST(COALESCE(paid.s, 0) AS DECIMAL(28,2)) AS Received,
+       CAST(COALESCE(due.d, cm.MonthlyPayments) - COALESCE(paid.s, 0) AS DECIMAL(28,2)) AS Shortfall
+FROM cm LEFT JOIN due ON due.ID_Contracts = cm.ID_Contracts AND due.ms = cm.ms
+LEFT JOIN paid ON paid.Contract_ID = cm.ID_Contracts AND paid.ms = cm.ms
+"""
