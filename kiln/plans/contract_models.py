@@ -152,10 +152,14 @@ def _fit_sgd_line(z: DataFrame, spec: linear.LinearSpec, epochs: int, seed: int,
 
 
 def sgd_regressor_payments(spark: SparkSession, base_dir: str, epochs: int = 20) -> DataFrame:
-    """Huber loss, elastic net (alpha 1e-4, L1 ratio 0.15), averaged SGD on standardised terms."""
+    """Huber loss, elastic net (alpha 1e-4, L1 ratio 0.15), averaged SGD on standardised terms.
+
+    The Huber threshold is 1.35 standardised units, the usual choice that keeps
+    95% efficiency on Gaussian noise while bounding the pull of outliers.
+    """
     z, my, sy = _standardised(spark, base_dir)
     alpha, ratio = 1e-4, 0.15
-    spec = linear.LinearSpec("huber", 1, l2=alpha * (1 - ratio), l1=alpha * ratio, epsilon=0.1, eta0=0.01,
+    spec = linear.LinearSpec("huber", 1, l2=alpha * (1 - ratio), l1=alpha * ratio, epsilon=1.35, eta0=0.01,
                              schedule="invscaling", average=True, batch=16)
     fit = _fit_sgd_line(z, spec, epochs, 31, 1e-3)
     return _regression_output(z, float(fit["w"][0, 0]), float(fit["b"][0]), my, sy, "sgd_regressor_payments")
@@ -225,7 +229,7 @@ def forest_regressor_payments(spark: SparkSession, base_dir: str, trees_: int =
     """100 bootstrap trees of depth at most 10, every feature at every split (MLlib)."""
     p = _tree_points(spark, base_dir).withColumn("features", array_to_vector("f"))
     model = RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=trees_, maxDepth=max_depth,
-                                  featureSubsetStrategy="all", bootstrap=True, maxBins=128, seed=8) \
+                                  featureSubsetStrategy="all", bootstrap=True, maxBins=256, seed=8) \
         .fit(p.filter(~F.col("holdout")))
     return _tree_output(model.transform(p), F.col("prediction"), "forest_regressor_payments")
 
