@@ -202,7 +202,7 @@ CONTRACT_LOOKUP_SQL = CONTRACT_DETAILS_SQL + f"WHERE c.ID_Contracts = {CONTRACT_
 
 def polymorphic_join(base: DataFrame, type_col: str, id_col: str,
                      targets: list[tuple[str, DataFrame, str, dict[str, str]]]) -> DataFrame:
-    """Resolve a reference whose target table is chosen by a discriminator column.
+    """Resolve a foreign key whose target table is chosen by a discriminator column.
 
     ``targets`` holds (type value, table, key column, {source column: output name}).
     The type test sits inside each join condition, so rows of another type (or an

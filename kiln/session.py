@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +40,42 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session's application.
+
+    Jobs run NumPy code inside tasks (Arrow batches, grouped maps), so the
+    workers must import ``kiln``. The package is zipped once per application
+    into the shared root and added with ``addPyFile``, as ``--py-files`` would.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package)
+    folder = f"{shared_root(spark)}/kiln-pyfiles/{uuid.uuid4().hex}"
+    if "://" in folder and not folder.startswith("file:"):
+        folder = tempfile.mkdtemp(prefix="kiln-pyfiles-")  # addPyFile uploads it from the driver
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "kiln.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for checkpoints and job outputs, taken from ``spark.checkpoint.dir``.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kiln.session import table_path
+from kiln.session import ship_package, table_path
 
 MONEY = T.DecimalType(18, 2)
 
@@ -126,6 +126,7 @@ def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> Non
 
 def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = True) -> DataFrame:
     """Read table ``name`` from ``base_dir``; with ``strict`` its schema must match."""
+    ship_package(spark)
     df = spark.read.parquet(table_path(base_dir, name))
     if strict and name in SCHEMAS:
         check_schema(name, df.schema, SCHEMAS[name])

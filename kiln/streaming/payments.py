@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions.dates import month_label
-from kiln.session import job_dir
+from kiln.session import job_dir, ship_package
 from kiln.sources.tables import RENTAL_SCHEMAS, read_table
 from kiln.sources.writers import list_versions, path_exists
 
@@ -35,6 +35,7 @@ PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
 def payment_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                    files_per_batch: int | None = None) -> DataFrame:
     """Payments arriving as Parquet files in ``source_dir`` (optionally only names matching a glob)."""
+    ship_package(spark)
     reader = spark.readStream.schema(PAYMENTS_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import linalg
-from kiln.session import job_dir
+from kiln.session import job_dir, ship_package
 from kiln.sources.images import PIXELS
 from kiln.sources.tables import LEARNING_SCHEMAS
 from kiln.sources.writers import path_exists
@@ -24,6 +24,7 @@ from kiln.sources.writers import path_exists
 
 def image_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
+    ship_package(spark)
     reader = spark.readStream.schema(LEARNING_SCHEMAS["garment_images"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
