@@ -377,3 +377,44 @@ def render_rental_contracts(spark: SparkSession, base_dir: str, out_dir: str | N
                      back.select("ID_Contracts", "Template", "Document"), "rendered contracts")
     # Rows without a template have no document and are returned with nulls.
     return docs
+
+
+# ---------------------------------------------------------------- revenue by location and model
+
+REVENUE_BY_CITY_AND_MODEL_SQL = """
+WITH p AS (SELECT DISTINCT ID_Payment, Contract_ID, PaymentDate, PaymentAmount FROM payments)
+SELECT CAST(year(p.PaymentDate) AS INTEGER) AS Year, CAST(month(p.PaymentDate) AS INTEGER) AS Month,
+       lower(trim(s.City)) AS City, lower(trim(m.ModelName)) AS ServerModel,
+       CAST(SUM(p.PaymentAmount) AS DECIMAL(28,2)) AS TotalPayment, COUNT(*) AS Payments
+FROM p LEFT JOIN contracts c ON c.ID_Contracts = p.Contract_ID
+LEFT JOIN servers s ON s.ID_Server = c.Server_ID
+LEFT JOIN models m ON m.ID_Model = s.Model_ID
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def revenue_by_city_and_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly payment totals by server city and server model, for capacity planning.
+
+    City and model names are trimmed and lower-cased, so spelling variants of
+    one city or model fall into one group. Payments whose contract, server or
+    model is unknown land in the null groups and still count. Payments are
+    summed per (contract, month) first, so the joins see at most one row per
+    contract and month.
+    """
+    payments = distinct_payments(read_table(spark, base_dir, "payments").select(
+        "ID_Payment", "Contract_ID", "PaymentDate", "PaymentAmount"))
+    per_contract = (payments.groupBy("Contract_ID", F.year("PaymentDate").alias("Year"),
+                                     F.month("PaymentDate").alias("Month"))
+                    .agg(F.sum("PaymentAmount").alias("amount"), F.count(F.lit(1)).alias("n")))
+    contracts = read_table(spark, base_dir, "contracts").select("ID_Contracts", "Server_ID")
+    servers = read_table(spark, base_dir, "servers").select(
+        "ID_Server", F.lower(F.trim("City")).alias("City"), "Model_ID")
+    models = read_table(spark, base_dir, "models").select(
+        "ID_Model", F.lower(F.trim("ModelName")).alias("ServerModel"))
+    joined = (per_contract.join(contracts, per_contract.Contract_ID == contracts.ID_Contracts, "left")
+              .join(servers, F.col("Server_ID") == servers.ID_Server, "left")
+              .join(models, F.col("Model_ID") == models.ID_Model, "left"))
+    return (joined.groupBy("Year", "Month", "City", "ServerModel")
+            .agg(F.sum("amount").cast(T.DecimalType(28, 2)).alias("TotalPayment"),
+                 F.sum("n").cast("bigint").alias("Payments")))

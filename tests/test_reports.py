@@ -14,7 +14,8 @@ from kiln.sources.tables import RENTAL_SCHEMAS
 from .helpers import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["MONTHLY_REVENUE", "MONTHLY_REVENUE_BY_RENTER_TYPE", "SERVER_STATISTICS",
+@pytest.mark.parametrize("name", ["MONTHLY_REVENUE", "MONTHLY_REVENUE_BY_RENTER_TYPE", "REVENUE_BY_CITY_AND_MODEL",
+                                  "SERVER_STATISTICS",
                                   "CONTRACT_DETAILS", "CONTRACT_LOOKUP", "VALIDATE_CONTRACT_PERIODS"])
 @pytest.mark.parametrize("where", ["tiny", "odd"])
 def test_reports_match_sql(spark, request, name, where):
