@@ -216,7 +216,11 @@ def monthly_contract_snapshots(spark: SparkSession, base_dir: str, first: str =
     result = monthly_snapshots_frame(read_table(spark, base_dir, "contracts"),
                                      _histories(spark, base_dir), f, l)
     out = out_dir or job_dir(spark, "monthly_contract_snapshots")
-    result.write.mode("errorifexists").partitionBy("SnapshotDate").parquet(out)
+    # Range-partitioning on (date, contract) gives each task a contiguous block of
+    # dates, so few files per date; one date can still span several tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    (result.repartitionByRange(parts, "SnapshotDate", "ID_Contracts")
+     .write.mode("errorifexists").partitionBy("SnapshotDate").parquet(out))
     back = spark.read.parquet(out)
     return back.select("SnapshotDate", *[c for c in result.columns if c != "SnapshotDate"]) \
         .withColumn("SnapshotDate", F.col("SnapshotDate").cast("date"))
