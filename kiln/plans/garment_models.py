@@ -350,7 +350,12 @@ def forest_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5,
     """Stratified k-fold accuracy of a random forest; fold -1 holds the mean accuracy."""
     train, _ = _data(spark, base_dir)
     assigned = ranking.stratified_kfold(train, "image_id", "label", folds, seed)
-    data = _vectors(assigned).withColumn("y", F.col("label").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    # The folds are read once per tree level of every forest: cache them in
+    # partitions sized by rows, not by the session's shuffle setting.
+    n = train.count()
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n / 100000))
+    data = (_vectors(assigned).withColumn("y", F.col("label").cast("double")).repartition(parts)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     rows = []
     for f in range(folds):
         model = RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=trees, maxDepth=max_depth,

@@ -97,6 +97,32 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+class state_partitions:
+    """Start streaming queries with one state partition per core of the application.
+
+    A stateful query fixes its number of state-store partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts, and its checkpoint
+    keeps that number across restarts. Sizing it by the cluster's parallelism
+    (instead of whatever the session uses for batch shuffles) keeps every
+    micro-batch from touching hundreds of tiny state partitions. The session
+    setting is restored afterwards.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.saved = None
+
+    def __enter__(self):
+        self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions",
+                            str(max(1, self.spark.sparkContext.defaultParallelism)))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
+        return False
+
+
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/kiln-output/{job}/{uuid.uuid4().hex}"

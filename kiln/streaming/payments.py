@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions.dates import month_label
-from kiln.session import job_dir, ship_package
+from kiln.session import job_dir, ship_package, state_partitions
 from kiln.sources.tables import RENTAL_SCHEMAS, read_table
 from kiln.sources.writers import list_versions, path_exists
 
@@ -72,7 +72,8 @@ def ingest_payments_stream_into(spark: SparkSession, stream: DataFrame, contract
         writer = (frame.writeStream.format("parquet").outputMode("append")
                   .option("checkpointLocation", f"{sink_root}/_checkpoints/{name}"))
         writer = writer.trigger(availableNow=True) if run_once else writer.trigger(processingTime="10 seconds")
-        queries.append(writer.start(f"{sink_root}/{name}"))
+        with state_partitions(spark):
+            queries.append(writer.start(f"{sink_root}/{name}"))
     if run_once:
         for q in queries:
             q.awaitTermination()
@@ -132,7 +133,8 @@ def stream_monthly_revenue_into(spark: SparkSession, stream: DataFrame, sink_roo
               .option("checkpointLocation", f"{sink_root}/_checkpoint")
               .foreachBatch(_upsert_batch(f"{sink_root}/months")))
     writer = writer.trigger(availableNow=True) if run_once else writer.trigger(processingTime="10 seconds")
-    q = writer.start()
+    with state_partitions(spark):
+        q = writer.start()
     if run_once:
         q.awaitTermination()
     return current_revenue(spark, sink_root)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import linalg
-from kiln.session import job_dir, ship_package
+from kiln.session import job_dir, ship_package, state_partitions
 from kiln.sources.images import PIXELS
 from kiln.sources.tables import LEARNING_SCHEMAS
 from kiln.sources.writers import path_exists
@@ -52,7 +52,8 @@ def streaming_pca_into(spark: SparkSession, stream: DataFrame, state_root: str,
               .option("checkpointLocation", f"{state_root}/_checkpoint")
               .foreachBatch(_write_cells(f"{state_root}/cells")))
     writer = writer.trigger(availableNow=True) if run_once else writer.trigger(processingTime="10 seconds")
-    q = writer.start()
+    with state_partitions(spark):
+        q = writer.start()
     if run_once:
         q.awaitTermination()
     return components_from_state(spark, state_root, k)
