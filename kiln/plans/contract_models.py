@@ -205,9 +205,17 @@ def linear_svr_payments(spark: SparkSession, base_dir: str, c: float = 1.0) -> D
 # ---------------------------------------------------------------- tree regressions
 
 def _tree_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tree-model points with their holdout flag, cached in partitions sized by rows.
+
+    Tree growers read these points once per level (and boosting once per
+    round), so the cache is split by row count rather than by the session's
+    shuffle setting.
+    """
     p = points(spark, base_dir).filter(F.col("EndDate").isNotNull() & (F.col("EndDate") >= F.col("StartDate")))
     p = p.withColumn("f", F.array(F.col("x"), F.datediff("EndDate", "StartDate").cast("double")))
-    return with_holdout(p.select("ID_Contracts", "f", "y"))
+    p = with_holdout(p.select("ID_Contracts", "f", "y"))
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(p.count() / 100000))
+    return p.repartition(parts, "ID_Contracts").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _tree_output(df: DataFrame, pred: F.Column, job: str) -> DataFrame:
