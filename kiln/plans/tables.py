@@ -8,6 +8,8 @@ write the next numbered version; readers take the highest one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,15 @@ def _keyless(name: str) -> bool:
     return name in HISTORY_TABLES
 
 
+def write_parts(df: DataFrame, rows: int, rows_per_file: int = 2_000_000) -> int:
+    """Number of write tasks: the cluster's parallelism, more only for very large outputs.
+
+    Writes take their partitioning from the last shuffle, which follows the
+    session's batch setting; sizing them by rows keeps files few and large.
+    """
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / rows_per_file))
+
+
 # ---------------------------------------------------------------- describe
 
 def describe_tables(spark: SparkSession, base_dir: str,
@@ -219,10 +230,11 @@ def ingest_rental_tables(spark: SparkSession, base_dir: str, out_root: str | Non
         rows = classify_rows(df, name, contract_ids if _keyless(name) else None)
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(rows)
-        write_version(rows.filter(F.col("reason").isNull()).select(*df.columns),
+        parts = write_parts(rows, rows.count())
+        write_version(rows.filter(F.col("reason").isNull()).select(*df.columns).repartition(parts),
                       f"{root}/clean/{name}")
         write_version(rows.filter(F.col("reason").isNotNull()).select(*df.columns, "__n", "reason")
-                      .withColumnRenamed("__n", "copies"), f"{root}/quarantine/{name}")
+                      .withColumnRenamed("__n", "copies").coalesce(parts), f"{root}/quarantine/{name}")
         counts.append(rows.agg(
             F.sum("__n").alias("rows_read"), F.sum(F.col("__n") - 1).alias("repeats"),
             F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).alias("quarantined"),
@@ -301,7 +313,11 @@ def load_payments(spark: SparkSession, base_dir: str, out_root: str | None = Non
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     clean = (rows.filter(F.col("reason").isNull()).select(*PAYMENT_COLUMNS)
              .withColumn("year", F.year("PaymentDate")).withColumn("month", F.month("PaymentDate")))
+    # Range-partitioning on (year, month, id) gives each write task a contiguous
+    # run of months, so each month folder gets few files; a month can still span tasks.
+    parts = write_parts(rows, rows.count())
+    clean = clean.repartitionByRange(parts, "year", "month", "ID_Payment")
     clean_path = write_version(clean, f"{root}/clean", partition_by=["year", "month"])
-    write_version(rows.filter(F.col("reason").isNotNull()), f"{root}/quarantine")
+    write_version(rows.filter(F.col("reason").isNotNull()).coalesce(parts), f"{root}/quarantine")
     rows.unpersist()
     return spark.read.parquet(clean_path).select(*PAYMENT_COLUMNS)
