@@ -231,7 +231,7 @@ def ingest_rental_tables(spark: SparkSession, base_dir: str, out_root: str | Non
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(rows)
         parts = write_parts(rows, rows.count())
-        write_version(rows.filter(F.col("reason").isNull()).select(*df.columns).repartition(parts),
+        write_version(rows.filter(F.col("reason").isNull()).select(*df.columns).coalesce(parts),
                       f"{root}/clean/{name}")
         write_version(rows.filter(F.col("reason").isNotNull()).select(*df.columns, "__n", "reason")
                       .withColumnRenamed("__n", "copies").coalesce(parts), f"{root}/quarantine/{name}")
