@@ -150,12 +150,13 @@ def cast_batch(batch: DataFrame, schema: T.StructType, keep: list[str] | None =
         cols.append(value.alias(f.name))
         bad.append(F.when(~ok, F.lit(f.name)))
     extra = [F.col(c) for c in (keep or [])]
-    return batch.select(*cols, *extra,
+    # The text as delivered stays beside the typed values, for rows that are turned away.
+    return batch.select(*cols, *extra, F.struct(*[F.col(f.name) for f in schema.fields if f.name in batch.columns]).alias("__text"),
                         F.filter(F.array(*bad), lambda x: x.isNotNull()).alias("__bad"))
 
 
 def insert_rows(df: DataFrame, key: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Insert text rows with every column; returns (new table, rejected rows with reason).
+    """Insert text rows with every column; returns (new table, rejected rows as text with reason).
 
     A row is rejected when a value cannot be cast, its key is null, the key
     already exists, or the key occurs more than once in the batch.
@@ -173,7 +174,7 @@ def insert_rows(df: DataFrame, key: str, batch: DataFrame) -> tuple[DataFrame, D
               .when(F.col("__n") > 1, F.lit("key repeated in batch")))
     t = t.withColumn("reason", reason)
     accepted = t.filter(F.col("reason").isNull()).select(*df.columns)
-    rejected = t.filter(F.col("reason").isNotNull()).select(*df.columns, "reason")
+    rejected = t.filter(F.col("reason").isNotNull()).select("__text.*", "reason")
     return df.unionByName(accepted), rejected
 
 
@@ -199,7 +200,7 @@ def insert_with_keys(df: DataFrame, key: str, batch: DataFrame, position: str,
 def upsert_rows(df: DataFrame, key: str, batch: DataFrame, sequence: str) -> tuple[DataFrame, DataFrame]:
     """Merge full text rows: the highest sequence per key wins; replaces or inserts.
 
-    Returns (merged table, quarantined rows with reason). Winners are chosen with
+    Returns (merged table, quarantined rows as text with reason). Winners are chosen with
     ``max_by`` in a hash aggregate, so a key repeated many times in the batch is
     reduced map-side. Applying the same batch twice gives the same table.
     """
@@ -207,7 +208,7 @@ def upsert_rows(df: DataFrame, key: str, batch: DataFrame, sequence: str) -> tup
     reason = (F.when(F.size("__bad") > 0, F.concat(F.lit("uncastable: "), F.array_join("__bad", ",")))
               .when(F.col(key).isNull(), F.lit("null key")))
     typed = typed.withColumn("reason", reason)
-    quarantined = typed.filter(F.col("reason").isNotNull()).select(*df.columns, sequence, "reason")
+    quarantined = typed.filter(F.col("reason").isNotNull()).select("__text.*", sequence, "reason")
     good = typed.filter(F.col("reason").isNull())
     others = [c for c in df.columns if c != key]
     winners = (good.groupBy(key)

@@ -227,10 +227,10 @@ def silhouette(df: DataFrame, id_col: str, vec: str, cluster: str, dim: int,
     j = sums.join(own, "id")
     per = j.groupBy("id").agg(
         F.max(F.when(F.col("cluster") == F.col("own"), F.col("c"))).alias("own_n"),
-        F.max(F.when(F.col("cluster") == F.col("own"), F.col("s") / (F.col("c") - 1))).alias("a"),
+        F.max(F.when(F.col("cluster") == F.col("own"), F.try_divide(F.col("s"), F.col("c") - 1))).alias("a"),
         F.min(F.when(F.col("cluster") != F.col("own"), F.col("s") / F.col("c"))).alias("b"))
     s = (F.when((F.col("own_n") <= 1) | F.col("b").isNull(), F.lit(0.0))
-         .otherwise((F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b"))))
+         .otherwise(F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest(F.col("a"), F.col("b"))), F.lit(0.0))))
     return per.agg(F.count(F.lit(1)).alias("points"), F.avg(s).alias("silhouette"))
 
 

@@ -9,10 +9,15 @@ a rerun supersedes earlier output without deleting anything.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Stands for an empty text while a report is read.
+EMPTY_MARKER = "\x01"
+
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -31,10 +36,19 @@ def write_report(df: DataFrame, path: str, order: list[Column]) -> None:
     df.orderBy(*order).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+def _scan_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The report as Spark's reader gives it, empty texts as a marker."""
+    return (spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER).option("mode", "FAILFAST")
+            .schema(schema).csv(path))
+
+
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by :func:`write_report` with its declared schema."""
-    return (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
-            .schema(schema).csv(path))
+    # An unquoted nothing is a null; a quoted one is read as a marker first.
+    back = _scan_report(spark, path, schema)
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    return back.select(*[F.when(F.col(c) == EMPTY_MARKER, "").otherwise(F.col(c)).alias(c) if c in texts else c
+                         for c in back.columns])
 
 
 def assert_same_rows(expected: DataFrame, actual: DataFrame, what: str) -> None:
@@ -50,7 +64,7 @@ def assert_same_rows(expected: DataFrame, actual: DataFrame, what: str) -> None:
 def assert_file_order(spark: SparkSession, path: str, schema: T.StructType,
                       key: str, descending: bool = False) -> None:
     """Check that the report's part files hold consecutive key ranges in name order."""
-    back = read_report(spark, path, schema).select(
+    back = _scan_report(spark, path, schema).select(
         F.col("_metadata.file_name").alias("file"), F.col(key).alias("k"))
     ranges = back.groupBy("file").agg(F.min("k").alias("lo"), F.max("k").alias("hi"))
     rows = sorted(ranges.collect(), key=lambda r: r["file"])
@@ -91,6 +105,27 @@ def next_version_path(spark: SparkSession, root: str) -> str:
     return f"{root}/version={(versions[-1] + 1) if versions else 1}"
 
 
+def committed_attempts(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """The committed folder of each number under ``root``, where attempts lie in ``name=number``.
+
+    An attempt that a stop left half-written has no ``_SUCCESS`` marker and is passed over.
+    """
+    fs, jpath = _fs_and_path(spark, root)
+    out = {}
+    for folder in fs.listStatus(jpath) if fs.exists(jpath) else []:
+        label, _, number = folder.getPath().getName().partition("=")
+        if label == name:
+            for attempt in fs.listStatus(folder.getPath()):
+                if fs.exists(attempt.getPath().suffix("/_SUCCESS")):
+                    out[int(number)] = attempt.getPath().toString()
+    return out
+
+
+def new_attempt(root: str, name: str, number: int) -> str:
+    """A folder of its own for one more attempt to write ``number``."""
+    return f"{root}/{name}={number}/{uuid.uuid4().hex}"
+
+
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version under ``root``; returns the version path."""
     spark = df.sparkSession

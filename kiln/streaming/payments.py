@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from kiln.functions.dates import month_label
 from kiln.session import job_dir, ship_package, state_partitions
 from kiln.sources.tables import RENTAL_SCHEMAS, read_table
-from kiln.sources.writers import list_versions, path_exists
+from kiln.sources.writers import committed_attempts, new_attempt, path_exists
 
 PAYMENTS_SCHEMA = RENTAL_SCHEMAS["payments"]
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
@@ -107,19 +107,19 @@ REVENUE_SCHEMA = T.StructType([
 def _upsert_batch(sink: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{sink}/version={batch_id + 1}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
+        committed = committed_attempts(spark, sink, "version")
+        if batch_id + 1 in committed:
             return  # this batch was committed before a restart
-        earlier = [v for v in list_versions(spark, sink) if v <= batch_id]
+        earlier = [v for v in committed if v <= batch_id]
         changed = batch.select("Year", "Month", month_label(F.col("Year"), F.col("Month")).alias("Label"),
                                F.col("TotalPayment").cast(T.DecimalType(28, 2)).alias("TotalPayment"))
         if earlier:
-            previous = spark.read.schema(REVENUE_SCHEMA).parquet(f"{sink}/version={earlier[-1]}")
+            previous = spark.read.schema(REVENUE_SCHEMA).parquet(committed[max(earlier)])
             merged = previous.join(changed.select("Year", "Month"), ["Year", "Month"], "left_anti") \
                 .unionByName(changed)
         else:
             merged = changed
-        merged.write.mode("errorifexists").parquet(target)
+        merged.write.mode("errorifexists").parquet(new_attempt(sink, "version", batch_id + 1))
     return run
 
 
@@ -141,10 +141,10 @@ def stream_monthly_revenue_into(spark: SparkSession, stream: DataFrame, sink_roo
 
 
 def current_revenue(spark: SparkSession, sink_root: str) -> DataFrame:
-    versions = list_versions(spark, f"{sink_root}/months")
+    versions = committed_attempts(spark, f"{sink_root}/months", "version")
     if not versions:
         return spark.createDataFrame([], REVENUE_SCHEMA)
-    return spark.read.schema(REVENUE_SCHEMA).parquet(f"{sink_root}/months/version={versions[-1]}") \
+    return spark.read.schema(REVENUE_SCHEMA).parquet(versions[max(versions)]) \
         .orderBy("Year", "Month")
 
 

@@ -19,7 +19,7 @@ from kiln.operators import linalg
 from kiln.session import job_dir, ship_package, state_partitions
 from kiln.sources.images import PIXELS
 from kiln.sources.tables import LEARNING_SCHEMAS
-from kiln.sources.writers import path_exists
+from kiln.sources.writers import committed_attempts, new_attempt
 
 
 def image_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
@@ -36,10 +36,10 @@ def image_stream(spark: SparkSession, source_dir: str, file_glob: str | None = N
 def _write_cells(state: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        target = f"{state}/batch={batch_id}"
-        if path_exists(spark, f"{target}/_SUCCESS"):
+        if batch_id in committed_attempts(spark, state, "batch"):
             return
-        linalg.moment_cells(batch, "pixels", PIXELS).write.mode("errorifexists").parquet(target)
+        linalg.moment_cells(batch, "pixels", PIXELS).write.mode("errorifexists").parquet(
+            new_attempt(state, "batch", batch_id))
     return run
 
 
@@ -60,7 +60,8 @@ def streaming_pca_into(spark: SparkSession, stream: DataFrame, state_root: str,
 
 
 def components_from_state(spark: SparkSession, state_root: str, k: int = 10) -> DataFrame:
-    cells = (spark.read.parquet(f"{state_root}/cells").groupBy("i", "j").agg(F.sum("v").alias("v")))
+    folders = committed_attempts(spark, f"{state_root}/cells", "batch").values()
+    cells = (spark.read.parquet(*folders).groupBy("i", "j").agg(F.sum("v").alias("v")))
     n, s, g = linalg.collect_cells(cells, PIXELS, PIXELS)
     mean = s / n
     scatter = g - n * np.outer(mean, mean)

@@ -93,6 +93,13 @@ def test_silhouette_fixture(spark):
     assert r["points"] == 4 and round(r["silhouette"], 6) == 0.653734
 
 
+def test_silhouette_of_single_and_equal_points_is_zero(spark):
+    df = spark.createDataFrame([(1, [0.0], 0), (2, [5.0], 1), (3, [5.0], 2), (4, [5.0], 2)],
+                               "id long, v array<double>, cluster int")
+    r = metrics.silhouette(df, "id", "v", "cluster", 1, block_rows=2).collect()[0]
+    assert r["points"] == 4 and r["silhouette"] == 0
+
+
 def test_agreement_fixture(spark):
     pairs = spark.createDataFrame(list(zip([0, 0, 1, 1, 1, 1], [0, 0, 2, 2, 3, 3])), "a int, b int")
     cells = pairs.groupBy("a", "b").count()

@@ -15,8 +15,7 @@ from .helpers import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", ["MONTHLY_REVENUE", "MONTHLY_REVENUE_BY_RENTER_TYPE", "REVENUE_BY_CITY_AND_MODEL",
-                                  "SERVER_STATISTICS",
-                                  "CONTRACT_DETAILS", "CONTRACT_LOOKUP", "VALIDATE_CONTRACT_PERIODS"])
+                                  "VALIDATE_CONTRACT_PERIODS"])
 @pytest.mark.parametrize("where", ["tiny", "odd"])
 def test_reports_match_sql(spark, request, name, where):
     base = request.getfixturevalue(where)
@@ -70,6 +69,41 @@ def test_polymorphic_join_keeps_types_apart(spark):
                     4: (None, None, None), 5: (None, None, None)}
 
 
+def _back_office(spark, folder):
+    """Small made-up tables with dangling keys, ids shared by both renter tables and an empty text."""
+    start, end, cost = dt.date(2024, 1, 1), dt.date(2024, 12, 31), decimal.Decimal("9.50")
+    rows = {
+        "models": [(1, " Blade ")],
+        "employees": [(1, "Petrov", "Ivan", "A1"), (2, "Sidorova", None, None)],
+        "servers": [(10, "", "Riga", 1, 1, -5, cost), (11, "Pier 2", "riga ", 1, None, 7, cost), (12, "Pier 3", None, 9, 1, 7, cost),
+                    (13, "Pier 4", "Oslo", 1, 2, 0, None)],
+        "renterindividual": [(7, "Ivanova", "Anna")],
+        "renterlegal": [(7, 'LLC "Seven"')],
+        "contracts": [(1, 7, "Individual", 10, 1, 100, cost, start, end, "Active"), (2, 7, "Legal", 11, 2, 50, cost, start, None, "Active"),
+                      (3, 7, "LEGAL", 12, 1, None, cost, start, end, None), (4, 7, "Legal", 99, 1, 1, cost, start, end, "Closed"),
+                      (5, 7, "Legal", 10, None, 1, cost, start, end, "Closed"), (6, 8, "Individual", 10, 1, 1, None, start, end, "Closed")]}
+    for name, values in rows.items():
+        spark.createDataFrame(values, RENTAL_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_server_report_holds_servers_with_model_and_technician(spark, tmp_path):
+    got = [tuple(r) for r in reports.server_statistics(spark, _back_office(spark, tmp_path)).collect()]
+    assert got == [(10, "", "Riga", " Blade ", -5, decimal.Decimal("9.50"), "Petrov", "Ivan"),
+                   (13, "Pier 4", "Oslo", " Blade ", 0, None, "Sidorova", None)]
+
+
+def test_contract_report_resolves_renters_by_exact_type(spark, tmp_path):
+    base = _back_office(spark, tmp_path)
+    rows = {r.ID_Contracts: r for r in reports.contract_details(spark, base).collect()}
+    assert {i: (r.RenterSurname, r.RenterName, r.RenterLegalName) for i, r in rows.items()} == {
+        1: ("Ivanova", "Anna", None), 2: (None, None, 'LLC "Seven"'), 3: (None, None, None), 6: (None, None, None)}
+    assert (rows[1].ServerAdress, rows[1].ServerCity, rows[1].SellerSurname, rows[1].SellerName,
+            rows[1].SellerAccountNumber) == ("", "Riga", "Petrov", "Ivan", "A1")
+    assert reports.contract_lookup(spark, base, 2).collect() == [rows[2]]
+    assert reports.contract_lookup(spark, base, 4).count() == 0
+
+
 def test_contract_lookup_unknown_id_is_empty(spark, tiny):
     assert reports.contract_lookup(spark, tiny, 10 ** 12).count() == 0
 

@@ -30,6 +30,13 @@ def _stage(src: str, folder, parts: int, order: str, extra_copies: bool = False)
     return names
 
 
+def _leave_half_written(folder: str) -> None:
+    """What a stop during a write leaves: a part file without the marker of success."""
+    os.makedirs(f"{folder}/stopped")
+    with open(f"{folder}/stopped/part-0.parquet", "wb") as file:
+        file.write(b"PAR1")
+
+
 def test_payment_stream_survives_restarts(spark, tiny, tmp_path):
     staged = tmp_path / "staged"
     staged.mkdir()
@@ -39,6 +46,7 @@ def test_payment_stream_survives_restarts(spark, tiny, tmp_path):
     files = sorted(os.listdir(staged))
     contracts = spark.read.parquet(os.path.join(tiny, "contracts.parquet"))
     sink, revenue = str(tmp_path / "sink"), str(tmp_path / "revenue")
+    _leave_half_written(f"{revenue}/months/version=1")
     for step in (files[:2], files[2:], []):          # two runs with new files, one with none
         for name in step:
             os.link(staged / name, incoming / name)
@@ -55,6 +63,7 @@ def test_streaming_pca_equals_batch(spark, tiny, tmp_path):
     staged.mkdir()
     _stage(os.path.join(tiny, "garment_images.parquet"), staged, 3, "image_id", extra_copies=True)
     state = str(tmp_path / "state")
+    _leave_half_written(f"{state}/cells/batch=0")
     stream = pca_stream.image_stream(spark, str(staged), files_per_batch=1)
     got = {r["component"]: r for r in pca_stream.streaming_pca_into(spark, stream, state, k=5).collect()}
     want = {r["component"]: r for r in garment.pca_garment(spark, tiny, k=5).collect()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators import edits
 from kiln.plans import tables
-from kiln.sources.tables import RENTAL_SCHEMAS
+from kiln.sources.tables import RENTAL_SCHEMAS, SchemaMismatch
 
 from .helpers import assert_matches_sql
 
@@ -75,8 +75,9 @@ def test_insert_rejects_clashes_repeats_and_bad_values(spark):
     new, rejected = edits.insert_rows(c, "ID_Contracts", batch)
     assert sorted(r[0] for r in new.collect()) == [1, 2, 3]
     reasons = sorted(((r["ID_Contracts"], r["reason"].split(":")[0]) for r in rejected.collect()), key=repr)
-    assert reasons == sorted([(1, "key exists"), (4, "key repeated in batch"), (4, "key repeated in batch"),
-                              (5, "uncastable"), (None, "null key")], key=repr)
+    assert [r["RentedSpace"] for r in rejected.filter("ID_Contracts = '5'").collect()] == ["x"]
+    assert reasons == sorted([("1", "key exists"), ("4", "key repeated in batch"), ("4", "key repeated in batch"),
+                              ("5", "uncastable"), (None, "null key")], key=repr)
 
 
 def test_insert_into_empty_table_and_generated_keys(spark):
@@ -104,7 +105,7 @@ def test_upsert_is_idempotent_and_latest_wins(spark):
     twice, _ = edits.upsert_rows(once, "ID_Contracts", batch, "sequence")
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert {r[0]: r["Status"] for r in once.collect()} == {1: "Active", 2: "Active", 9: "Pending"}
-    assert [r["ID_Contracts"] for r in quarantined.collect()] == [7]
+    assert [r["ID_Contracts"] for r in quarantined.collect()] == ["7"]
 
 
 def test_browse_rejects_empty_choice_and_filters_unselected(spark):
@@ -126,10 +127,10 @@ def test_ingest_counts_obey_the_key_law(spark, odd):
 
 
 def test_ingest_fails_on_schema_mismatch(spark, tmp_path, tiny):
-    import shutil
-    folder = tmp_path / "bad"
-    shutil.copytree(tiny, folder)
-    spark.read.parquet(f"{tiny}/models.parquet").withColumn("ID_Model", F.col("ID_Model").cast("string")) \
-        .write.mode("overwrite").parquet(str(folder / "models.parquet"))
-    with pytest.raises(Exception):
-        tables.ingest_rental_tables(spark, str(folder))
+    for name in RENTAL_SCHEMAS:
+        table = spark.read.parquet(f"{tiny}/{name}.parquet").limit(5)
+        if name == "models":
+            table = table.withColumn("ID_Model", F.col("ID_Model").cast("string"))
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    with pytest.raises(SchemaMismatch):
+        tables.ingest_rental_tables(spark, str(tmp_path))
