@@ -29,7 +29,9 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: Signs that often end a word and are a piece of their own there.
 SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
-WORDS_PER_INDEX = 400_000
+WORDS_PER_INDEX = 200_000
+#: Texts are encoded in slices of about this size, which bounds a task's memory.
+SLICE_BYTES = 8 << 20
 AT_ONCE = 500_000
 
 
@@ -227,18 +229,28 @@ def decode_runs(ids: np.ndarray, counts: np.ndarray, tokens: np.ndarray, starts:
     return [said[a:b].decode("utf-8", "replace") for a, b in zip(stops, stops[1:])]
 
 
+def slices(batch: pa.RecordBatch, place: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts in column ``place`` stay near ``SLICE_BYTES``, or one row."""
+    ends = np.cumsum(pc.binary_length(batch.column(place)).fill_null(0).to_numpy(), dtype=np.int64)
+    row = 0
+    while row < batch.num_rows:
+        before = ends[row - 1] if row else 0
+        stop = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+        yield batch.slice(row, stop - row)
+        row = stop
+
+
 def encode_texts(texts: DataFrame, vocabulary_path: str) -> DataFrame:
     """Replace ``text`` by its token ``ids``; all other columns are kept.
 
     Special tokens of the file are recognised in texts, none are added. A null or
     empty text has no ids. The vocabulary is broadcast; its size is fixed.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path))
+    shared, place = texts.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary_path)), texts.columns.index("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        for batch in batches:
-            place = batch.schema.get_field_index("text")
+        for batch in (part for whole in batches for part in slices(whole, place)):
             ids = encoder.encode(batch.column(place).fill_null(""))
             offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, "<i4"), *ids])))
