@@ -3,9 +3,9 @@
 Two loops, both with rows staying on the executors:
 
 * :func:`local_sgd` - one Spark job per epoch. The training rows are split into
-  shards of bounded size; each shard task starts from the broadcast weights,
-  runs mini-batch steps over its own rows (SGD or Adam), and emits its final
-  weights scaled by its row count. A hash aggregate adds the shards up and the
+  a given number of shards; each shard task starts from the broadcast weights,
+  streams its own rows through mini-batch steps (SGD or Adam), and emits its final
+  weights scaled by its row count. The shards are added up in two levels and the
   driver divides by the total: model averaging (Zinkevich et al. 2010). Every
   row is used once per epoch and the loss is the stated one.
 * :func:`full_batch_gradients` - one Spark job per step: each task sums the
@@ -17,7 +17,6 @@ size depends on the network, not on the number of rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -31,44 +30,46 @@ from kiln.operators.dense import (Optimizer, cross_entropy_rows, flatten, list_c
                                   mlp_backward, mlp_forward, softmax, unflatten)
 from kiln.operators.linalg import arrow_matrix
 
-SUM_SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.DoubleType())])
+SUM_SCHEMA = "vector array<double>, keys array<long>, metrics array<double>"
+#: Tasks that add up the partial sums of all others before the driver does.
+ADDERS = 8
+#: Shards that train side by side between two averages, whatever the number of rows. More
+#: of them train faster but take fewer steps an epoch; use about one per core of the cluster.
+SHARDS = 8
 
 
-def shard(df: DataFrame, id_col: str, shard_rows: int) -> tuple[DataFrame, int]:
-    """Hash-partition rows into shards of about ``shard_rows`` rows; persisted for reuse."""
-    n = df.count()
-    shards = max(1, math.ceil(n / max(1, shard_rows)))
-    out = df.repartition(shards, F.xxhash64(id_col)).persist(StorageLevel.MEMORY_AND_DISK)
-    return out, n
-
-
-def _sum_cells(cells: DataFrame, size: int) -> tuple[np.ndarray, dict[int, float]]:
-    """Add per-task vectors keyed by position; negative keys carry scalar metrics."""
-    t = cells.groupBy("k").agg(F.sum("v").alias("v")).toArrow()
-    k, v = t.column("k").to_numpy(), t.column("v").to_numpy()
-    vec = np.zeros(size)
-    body = k >= 0
-    vec[k[body]] = v[body]
-    scalars = {int(kk): float(vv) for kk, vv in zip(k[~body], v[~body])}
-    return vec, scalars
+def shard(df: DataFrame, id_col: str, shards: int = SHARDS) -> DataFrame:
+    """Hash-partition rows into ``shards`` shards; persisted for reuse."""
+    return df.repartition(shards, F.xxhash64(id_col)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _emit(vec: np.ndarray, scalars: dict[int, float]) -> pa.RecordBatch:
-    keys = np.concatenate([np.array(list(scalars), dtype=np.int64), np.arange(vec.size, dtype=np.int64)])
-    vals = np.concatenate([np.array(list(scalars.values()), dtype=np.float64), vec])
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(vals)], names=["k", "v"])
+    """A task's partial sums as one row: a vector and numbered metrics."""
+    return pa.RecordBatch.from_arrays(
+        [pa.array([vec], pa.list_(pa.float64())), pa.array([list(scalars)], pa.list_(pa.int64())),
+         pa.array([list(scalars.values())], pa.list_(pa.float64()))], ["vector", "keys", "metrics"])
 
 
-def _stack(batches, x_col: str, y_col: str, dim: int, scale: float):
-    xs, ys = [], []
+def _add(batches) -> tuple[np.ndarray | None, dict[int, float]]:
+    vec, scalars = None, {}
     for b in batches:
-        if b.num_rows == 0:
-            continue
-        xs.append(arrow_matrix(b, x_col, dim))
-        ys.append(b.column(y_col).to_numpy(zero_copy_only=False))
-    if not xs:
-        return None, None
-    return np.concatenate(xs) * scale, np.concatenate(ys)
+        for i in range(b.num_rows):
+            part = b.column(0)[i].values.to_numpy()
+            vec = part.copy() if vec is None else vec + part
+            for k, v in zip(b.column(1)[i].as_py(), b.column(2)[i].as_py()):
+                scalars[k] = scalars.get(k, 0.0) + v
+    return vec, scalars
+
+
+def _sum_cells(partial: DataFrame, size: int) -> tuple[np.ndarray, dict[int, float]]:
+    """Add up the rows that tasks emitted: first in a few tasks, then on the driver."""
+    def add(batches):
+        vec, scalars = _add(batches)
+        if vec is not None:
+            yield _emit(vec, scalars)
+
+    vec, scalars = _add(partial.repartition(ADDERS).mapInArrow(add, SUM_SCHEMA).toArrow().to_batches())
+    return np.zeros(size) if vec is None else vec, scalars
 
 
 def local_sgd(shards: DataFrame, x_col: str, y_col: str, dim: int, params: list[np.ndarray],
@@ -85,25 +86,24 @@ def local_sgd(shards: DataFrame, x_col: str, y_col: str, dim: int, params: list[
 
         def run(batches, bc=bc, epoch=epoch):
             from pyspark import TaskContext
-            x, y = _stack(batches, x_col, y_col, dim, scale)
-            if x is None:
-                return
-            y = y.astype(np.int64)
             p, st = bc.value
-            opt = optimizer
-            part = TaskContext.get().partitionId()
-            order = np.random.default_rng([seed, epoch, part]).permutation(len(x))
-            loss = correct = 0.0
-            for s in range(0, len(x), batch):
-                idx = order[s:s + batch]
-                out, acts = mlp_forward(p, x[idx], hidden)
-                loss += float(cross_entropy_rows(out, y[idx]).sum())
-                correct += float((out.argmax(axis=1) == y[idx]).sum())
-                g = softmax(out)
-                g[np.arange(len(idx)), y[idx]] -= 1.0
-                grads = mlp_backward(p, acts, g / len(idx), hidden)
-                p, st = opt.step(p, grads, st)
-            n = float(len(x))
+            rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
+            n = loss = correct = 0.0
+            for b in batches:
+                x = arrow_matrix(b, x_col, dim) * scale if b.num_rows else np.zeros((0, dim))
+                y = b.column(y_col).to_numpy(zero_copy_only=False).astype(np.int64)
+                order = rng.permutation(len(x))
+                for s in range(0, len(x), batch):
+                    idx = order[s:s + batch]
+                    out, acts = mlp_forward(p, x[idx], hidden)
+                    loss += float(cross_entropy_rows(out, y[idx]).sum())
+                    correct += float((out.argmax(axis=1) == y[idx]).sum())
+                    g = softmax(out)
+                    g[np.arange(len(idx)), y[idx]] -= 1.0
+                    p, st = optimizer.step(p, mlp_backward(p, acts, g / len(idx), hidden), st)
+                n += len(x)
+            if not n:
+                return
             parts = p + (st["m"] + st["v"] if adam else [])
             yield _emit(flatten(parts) * n, {-1: n, -2: loss, -3: correct, -4: st["t"] * n})
 
@@ -173,11 +173,13 @@ def full_batch_gradients(df: DataFrame, x_col: str, y_col: str, dim: int,
     bc = sc.broadcast(params)
 
     def run(batches):
-        x, y = _stack(batches, x_col, y_col, dim, 1.0)
-        if x is None:
-            return
-        grads, loss = grad_fn(bc.value, x, y.astype(np.float64))
-        yield _emit(flatten(grads), {-1: float(len(x)), -2: float(loss)})
+        total, n, loss = np.zeros(size), 0, 0.0
+        for b in batches:
+            if b.num_rows:
+                grads, part = grad_fn(bc.value, arrow_matrix(b, x_col, dim),
+                                      b.column(y_col).to_numpy(zero_copy_only=False).astype(np.float64))
+                total, n, loss = total + flatten(grads), n + b.num_rows, loss + float(part)
+        yield _emit(total, {-1: float(n), -2: loss})
 
     size = sum(a.size for a in params)
     vec, scalars = _sum_cells(df.select(x_col, y_col).mapInArrow(run, SUM_SCHEMA), size)

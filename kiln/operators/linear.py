@@ -1,19 +1,16 @@
 """Linear models fitted by distributed stochastic subgradient steps.
 
-One Spark job per epoch: every shard (a bounded number of rows) starts from the
-broadcast weights, runs mini-batch steps of its loss plus penalty, optionally
+One Spark job per epoch: every shard starts from the broadcast weights, streams its
+rows through mini-batch steps of its loss plus penalty, optionally
 keeps the running average of its iterates, and emits its result weighted by
-its row count; a hash aggregate averages the shards (model averaging). The
+its row count; the shards are then averaged (model averaging). The
 objective of each model is the stated one; only (features x outputs) weights
 travel.
 
 Losses (per output j, score f = x.W[:, j] + b[j]):
 
 * ``hinge`` / ``squared_hinge`` / ``log``: classification with y in {-1, +1};
-* ``huber`` / ``epsilon`` / ``squared_epsilon``: regression;
-* ``nu_svc``: -nu * rho + mean(max(0, rho - y f)), rho learned (Schoelkopf et al. 2000);
-* ``nu_svr``: nu * eps + mean(max(0, |y - f| - eps)), eps >= 0 learned;
-* ``one_class``: -rho + mean(max(0, rho - f)) / nu, no intercept.
+* ``huber`` / ``epsilon`` / ``squared_epsilon``: regression.
 
 Penalty: ``l2`` * |W|^2 / 2 + ``l1`` * |W|_1; the L1 part is applied as an
 exact proximal (soft-threshold) step, so weights of features that never vary
@@ -22,12 +19,10 @@ stay exactly zero.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,24 +39,20 @@ class LinearSpec:
     l2: float = 0.0
     l1: float = 0.0
     epsilon: float = 0.1
-    nu: float = 0.5
-    intercept: bool = True
     eta0: float = 0.01
     schedule: str = "invscaling"   # "invscaling": eta0 / t^0.25; "inverse": eta0 / (1 + eta0 * l2 * t)
     average: bool = False
     batch: int = 32
 
 
-def _targets(y: np.ndarray, spec: LinearSpec, classes: list | None) -> np.ndarray:
+def _targets(y: np.ndarray, rows: int, classes: list | None) -> np.ndarray:
     if classes is not None:
         return np.where(y[:, None] == np.asarray(classes)[None, :], 1.0, -1.0)
-    return y.reshape(len(y), -1).astype(np.float64)
+    return y.reshape(rows, -1).astype(np.float64)
 
 
-def _grad(spec: LinearSpec, f: np.ndarray, y: np.ndarray, extra: np.ndarray):
-    """d loss / d f per row and output, and d loss / d extra (per output), averaged over rows."""
-    n = len(f)
-    g_extra = np.zeros_like(extra)
+def _grad(spec: LinearSpec, f: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """d loss / d f per row and output, averaged over rows."""
     if spec.loss == "hinge":
         g = -y * (y * f < 1)
     elif spec.loss == "squared_hinge":
@@ -69,33 +60,17 @@ def _grad(spec: LinearSpec, f: np.ndarray, y: np.ndarray, extra: np.ndarray):
     elif spec.loss == "log":
         g = -y / (1 + np.exp(np.clip(y * f, -50, 50)))
     elif spec.loss == "huber":
-        r = f - y
-        g = np.where(np.abs(r) <= spec.epsilon, r, spec.epsilon * np.sign(r))
+        g = np.clip(f - y, -spec.epsilon, spec.epsilon)
     elif spec.loss == "epsilon":
-        r = f - y
-        g = np.sign(r) * (np.abs(r) > spec.epsilon)
+        g = np.sign(f - y) * (np.abs(f - y) > spec.epsilon)
     elif spec.loss == "squared_epsilon":
-        r = f - y
-        g = 2 * np.sign(r) * np.maximum(0.0, np.abs(r) - spec.epsilon)
-    elif spec.loss == "nu_svc":
-        active = (y * f < extra[None, :]).astype(np.float64)
-        g = -y * active
-        g_extra = -spec.nu + active.mean(axis=0)
-    elif spec.loss == "nu_svr":
-        r = f - y
-        outside = (np.abs(r) > extra[None, :]).astype(np.float64)
-        g = np.sign(r) * outside
-        g_extra = spec.nu - outside.mean(axis=0)
-    elif spec.loss == "one_class":
-        active = (f < extra[None, :]).astype(np.float64)
-        g = -active / spec.nu
-        g_extra = -1.0 + active.mean(axis=0) / spec.nu
+        g = 2 * np.sign(f - y) * np.maximum(0.0, np.abs(f - y) - spec.epsilon)
     else:
         raise ValueError(f"unknown loss {spec.loss!r}")
-    return g / n, g_extra
+    return g / len(f)
 
 
-def objective(spec: LinearSpec, f: np.ndarray, y: np.ndarray, extra: np.ndarray) -> float:
+def objective(spec: LinearSpec, f: np.ndarray, y: np.ndarray) -> float:
     """Summed loss over the rows (without the penalty)."""
     if spec.loss == "hinge":
         v = np.maximum(0.0, 1 - y * f)
@@ -108,117 +83,77 @@ def objective(spec: LinearSpec, f: np.ndarray, y: np.ndarray, extra: np.ndarray)
         v = np.where(r <= spec.epsilon, 0.5 * r * r, spec.epsilon * (r - 0.5 * spec.epsilon))
     elif spec.loss == "epsilon":
         v = np.maximum(0.0, np.abs(f - y) - spec.epsilon)
-    elif spec.loss == "squared_epsilon":
-        v = np.maximum(0.0, np.abs(f - y) - spec.epsilon) ** 2
-    elif spec.loss == "nu_svc":
-        v = -spec.nu * extra[None, :] + np.maximum(0.0, extra[None, :] - y * f)
-    elif spec.loss == "nu_svr":
-        v = spec.nu * extra[None, :] + np.maximum(0.0, np.abs(f - y) - extra[None, :])
     else:
-        v = -extra[None, :] + np.maximum(0.0, extra[None, :] - f) / spec.nu
+        v = np.maximum(0.0, np.abs(f - y) - spec.epsilon) ** 2
     return float(v.sum())
 
 
-def init_extra(spec: LinearSpec) -> np.ndarray:
-    if spec.loss in ("nu_svc", "one_class"):
-        return np.ones(spec.outputs) * (0.5 if spec.loss == "one_class" else 1.0)
-    if spec.loss == "nu_svr":
-        return np.full(spec.outputs, spec.epsilon)
-    return np.zeros(spec.outputs)
-
-
 def fit_linear(shards: DataFrame, x_col: str, y_col: str, dim: int, spec: LinearSpec, epochs: int,
                seed: int, classes: list | None = None, scale: float = 1.0, tol: float | None = None,
-               log=None) -> dict:
-    """Fit by per-shard steps and averaging. Returns weights, intercepts, extra and a fit report.
+               log=None, patience: int = 5) -> dict:
+    """Fit by per-shard steps and averaging. Returns weights, intercepts and a fit report.
 
-    With ``tol`` the loop stops once the summed training objective improves by
-    less than ``tol`` times its value between epochs (``converged`` is True).
+    With ``tol`` the loop stops once the mean loss of a row and output has not
+    fallen by ``tol`` below its best for ``patience`` epochs (``converged`` is True).
     """
     sc = shards.sparkSession.sparkContext
-    w = np.zeros((dim, spec.outputs))
-    b = np.zeros(spec.outputs)
-    extra = init_extra(spec)
-    t0 = 0
-    history = []
-    converged = False
-    for epoch in range(epochs):
-        bc = sc.broadcast((w, b, extra, t0))
-
-        def run(batches, bc=bc, epoch=epoch):
+    w, b, t0 = np.zeros((dim, spec.outputs)), np.zeros(spec.outputs), 0
+    history, best, waited = [], np.inf, 0
+    while len(history) < epochs and waited < patience:
+        bc = sc.broadcast((w, b, t0))
+
+        def run(batches, bc=bc, epoch=len(history)):
             from pyspark import TaskContext
-            xs, ys = [], []
+            w_, b_, t = bc.value
+            w_, b_ = w_.copy(), b_.copy()
+            aw, ab, count, n, loss = np.zeros_like(w_), np.zeros_like(b_), 0, 0, 0.0
+            rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
             for bt in batches:
-                if bt.num_rows:
-                    xs.append(arrow_matrix(bt, x_col, dim) * scale)
-                    col = bt.column(y_col)
-                    if pa.types.is_list(col.type):
-                        ys.append(col.flatten().to_numpy(zero_copy_only=False).reshape(bt.num_rows, -1))
+                if not bt.num_rows:
+                    continue
+                x = arrow_matrix(bt, x_col, dim) * scale
+                col = bt.column(y_col)
+                flat = col.flatten() if pa.types.is_list(col.type) else col
+                y = _targets(flat.to_numpy(zero_copy_only=False), bt.num_rows, classes)
+                order = rng.permutation(len(x))
+                for s in range(0, len(x), spec.batch):
+                    idx = order[s:s + spec.batch]
+                    t += 1
+                    count += 1
+                    if spec.schedule == "inverse":
+                        lr = spec.eta0 / (1.0 + spec.eta0 * max(spec.l2, 1e-12) * t)
                     else:
-                        ys.append(col.to_numpy(zero_copy_only=False))
-            if not xs:
-                return
-            x, yv = np.concatenate(xs), np.concatenate(ys)
-            y = _targets(yv, spec, classes)
-            w_, b_, e_, t = bc.value
-            w_, b_, e_ = w_.copy(), b_.copy(), e_.copy()
-            aw, ab, ae, count = np.zeros_like(w_), np.zeros_like(b_), np.zeros_like(e_), 0
-            rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-            order = rng.permutation(len(x))
-            loss = 0.0
-            for s in range(0, len(x), spec.batch):
-                idx = order[s:s + spec.batch]
-                t += 1
-                if spec.schedule == "inverse":
-                    lr = spec.eta0 / (1.0 + spec.eta0 * max(spec.l2, 1e-12) * t)
-                else:
-                    lr = spec.eta0 / t ** 0.25
-                f = x[idx] @ w_ + (b_ if spec.intercept else 0.0)
-                loss += objective(spec, f, y[idx], e_)
-                g, ge = _grad(spec, f, y[idx], e_)
-                w_ -= lr * (x[idx].T @ g + spec.l2 * w_)
-                if spec.intercept:
+                        lr = spec.eta0 / t ** 0.25
+                    f = x[idx] @ w_ + b_
+                    loss += objective(spec, f, y[idx])
+                    g = _grad(spec, f, y[idx])
+                    w_ -= lr * (x[idx].T @ g + spec.l2 * w_)
                     b_ -= lr * g.sum(axis=0)
-                e_ -= lr * ge
-                if spec.loss == "nu_svr":
-                    e_ = np.maximum(e_, 0.0)
-                if spec.l1 > 0:
-                    w_ = np.sign(w_) * np.maximum(np.abs(w_) - lr * spec.l1, 0.0)
-                if spec.average:
-                    count += 1
-                    aw += (w_ - aw) / count
-                    ab += (b_ - ab) / count
-                    ae += (e_ - ae) / count
-            if spec.average and count:
-                w_, b_, e_ = aw, ab, ae
-            n = float(len(x))
-            flat = np.concatenate([w_.ravel(), b_, e_])
-            yield _emit(flat * n, {-1: n, -2: loss, -3: float(t - bc.value[3]) * n})
-
-        size = w.size + b.size + extra.size
-        vec, scal = _sum_cells(shards.mapInArrow(run, SUM_SCHEMA), size)
+                    if spec.l1 > 0:
+                        w_ = np.sign(w_) * np.maximum(np.abs(w_) - lr * spec.l1, 0.0)
+                    if spec.average:
+                        aw += (w_ - aw) / count
+                        ab += (b_ - ab) / count
+                n += len(x)
+            if spec.average:
+                w_, b_ = aw, ab
+            yield _emit(np.concatenate([w_.ravel(), b_]) * n, {-1: float(n), -2: loss, -3: float(count * n)})
+
+        vec, scal = _sum_cells(shards.mapInArrow(run, SUM_SCHEMA), w.size + b.size)
         bc.unpersist()
-        n = scal[-1]
-        avg = vec / n
-        w = avg[:w.size].reshape(w.shape)
-        b = avg[w.size:w.size + b.size]
-        extra = avg[w.size + b.size:]
-        steps = int(round(scal[-3] / n))
-        t0 += max(steps, 1)
-        history.append(scal[-2])
+        n = scal.get(-1, 0.0)
+        if not n:
+            raise ValueError("no training rows")
+        w, b = (vec / n)[:w.size].reshape(w.shape), (vec / n)[w.size:]
+        t0 += max(int(round(scal[-3] / n)), 1)
+        loss = scal[-2] / n / spec.outputs
+        history.append(loss)
         if log is not None:
-            log.info("epoch %d: training loss %.6g", epoch, scal[-2] / n)
-        if tol is not None and len(history) > 1 and abs(history[-2] - history[-1]) <= tol * abs(history[-2]):
-            converged = True
-            break
-    return {"w": w, "b": b, "extra": extra, "epochs": len(history), "converged": converged,
-            "loss": [h for h in history]}
-
-
-def shards_of(df: DataFrame, id_col: str, shard_rows: int = 2048) -> tuple[DataFrame, int]:
-    n = df.count()
-    s = df.repartition(max(1, math.ceil(n / shard_rows)), F.xxhash64(id_col)).persist(StorageLevel.MEMORY_AND_DISK)
-    return s, n
+            log.info("epoch %d: training loss %.6g", len(history) - 1, loss)
+        if tol is not None:
+            waited = waited + 1 if loss > best - tol else 0
+        best = min(best, loss)
+    return {"w": w, "b": b, "epochs": len(history), "converged": waited >= patience, "loss": history}
 
 
 def decision_scores(df: DataFrame, x_col: str, dim: int, w: np.ndarray, b: np.ndarray, keep: list[str],

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators import linear, metrics, ranking, trees
+from kiln.operators import gradient, linear, metrics, proximal, ranking, trees
 from kiln.operators.linalg import arrow_matrix
 from kiln.plans.garment_models import fourier_features, fourier_weights
 from kiln.plans.histories import contract_status_multi_hot
@@ -143,15 +143,14 @@ def _regression_output(z: DataFrame, w: float, b: float, my: float, sy: float, j
 
 
 def _fit_sgd_line(z: DataFrame, spec: linear.LinearSpec, epochs: int, seed: int, tol: float):
-    fit_rows = z.filter(~F.col("holdout"))
-    shards, _ = linear.shards_of(fit_rows, "ID_Contracts")
+    rows = gradient.shard(z.filter(~F.col("holdout")), "ID_Contracts")
     try:
-        return linear.fit_linear(shards, "zx", "zy", 1, spec, epochs, seed, None, 1.0, tol, log)
+        return linear.fit_linear(rows, "zx", "zy", 1, spec, epochs, seed, None, 1.0, tol, log)
     finally:
-        shards.unpersist()
+        rows.unpersist()
 
 
-def sgd_regressor_payments(spark: SparkSession, base_dir: str, epochs: int = 20) -> DataFrame:
+def sgd_regressor_payments(spark: SparkSession, base_dir: str, epochs: int = 1000) -> DataFrame:
     """Huber loss, elastic net (alpha 1e-4, L1 ratio 0.15), averaged SGD on standardised terms.
 
     The Huber threshold is 1.35 standardised units, the usual choice that keeps
@@ -166,25 +165,25 @@ def sgd_regressor_payments(spark: SparkSession, base_dir: str, epochs: int = 20)
 
 
 def svr_payments(spark: SparkSession, base_dir: str, c: float = 1.0, epsilon: float = 0.1,
-                 epochs: int = 30) -> DataFrame:
+                 epochs: int = 1000) -> DataFrame:
     """Linear SVR: 0.5 w^2 + C * sum max(0, |y - f| - epsilon) on standardised terms."""
     z, my, sy = _standardised(spark, base_dir)
     n = z.filter(~F.col("holdout")).count()
     spec = linear.LinearSpec("epsilon", 1, l2=1.0 / (c * n), epsilon=epsilon, eta0=0.05, schedule="invscaling",
                              average=True, batch=16)
-    fit = _fit_sgd_line(z, spec, epochs, 32, 1e-5)
+    fit = _fit_sgd_line(z, spec, epochs, 32, 1e-4)
     return _regression_output(z, float(fit["w"][0, 0]), float(fit["b"][0]), my, sy, "svr_payments")
 
 
-def nu_svr_payments(spark: SparkSession, base_dir: str, c: float = 1.0, nu: float = 0.1,
-                    epochs: int = 30) -> DataFrame:
-    """Linear nu-SVR: the tube width is a learned variable bounded through nu."""
+def nu_svr_payments(spark: SparkSession, base_dir: str, c: float = 1.0, nu: float = 0.1) -> DataFrame:
+    """Linear nu-SVR: at most a share ``nu`` of the points lies outside the tube, whose width is learned."""
     z, my, sy = _standardised(spark, base_dir)
-    n = z.filter(~F.col("holdout")).count()
-    spec = linear.LinearSpec("nu_svr", 1, l2=1.0 / (c * n), nu=nu, epsilon=0.1, eta0=0.05, schedule="invscaling",
-                             average=True, batch=16)
-    fit = _fit_sgd_line(z, spec, epochs, 33, 1e-5)
-    log.info("nu_svr_payments: learned tube width %.6f", float(fit["extra"][0]))
+    rows = z.filter(~F.col("holdout")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit = proximal.fit_proximal(rows, "zx", "zy", 1, "nu_svr", l2=1.0 / (c * max(1, rows.count())), nu=nu, tol=1e-2)
+    finally:
+        rows.unpersist()
+    log.info("nu_svr_payments: tube width %.6f, converged %s", float(fit["extra"][0]), fit["converged"])
     return _regression_output(z, float(fit["w"][0, 0]), float(fit["b"][0]), my, sy, "nu_svr_payments")
 
 
@@ -327,32 +326,39 @@ def adaboost_regressor_payments(spark: SparkSession, base_dir: str, rounds: int
     fit_rows = p.filter(~F.col("holdout"))
     edges = trees.quantile_edges(fit_rows.select(F.element_at("f", 1).alias("a"), F.element_at("f", 2).alias("b")),
                                  ["a", "b"])
-    parts, betas, scales = [], [], []
+    parts, betas, scales, top = [], [], [], 0.0
     schema = T.StructType([T.StructField("m", T.DoubleType()), T.StructField("wl", T.DoubleType()),
-                           T.StructField("w", T.DoubleType())])
+                           T.StructField("w", T.DoubleType()), T.StructField("top", T.DoubleType())])
     for _ in range(rounds):
         state = (list(parts), list(betas), list(scales))
 
-        def weight(x, y, state=state):
+        def log_weight(x, y, state=state):
             ps, bs, ds = state
             logw = np.zeros(len(y))
             for tree, beta, d in zip(ps, bs, ds):
                 loss = np.abs(y - tree.predict(x)[:, 0]) / d if d > 0 else np.zeros(len(y))
                 logw += (1 - loss) * math.log(beta)
-            return np.exp(logw - logw.max()) if len(y) else logw
+            return logw
+
+        def weight(x, y, log_weight=log_weight, top=top):
+            return np.exp(log_weight(x, y) - top)  # the largest of the round before, over all rows
         tree = trees.grow(fit_rows, "f", "y", 2, depth, edges=edges, weight_fn=weight)
 
-        def errors(batches, tree=tree, weight=weight):
+        def errors(batches, tree=tree, log_weight=log_weight, top=top):
             m = wl = ws = 0.0
+            highest = -np.inf
             for bt in batches:
                 if bt.num_rows:
                     x = arrow_matrix(bt, "f", 2)
                     y = bt.column("y").to_numpy(zero_copy_only=False)
                     e = np.abs(y - tree.predict(x)[:, 0])
-                    w = weight(x, y)
+                    logw = log_weight(x, y)
+                    w, highest = np.exp(logw - top), max(highest, float(logw.max()))
                     m, wl, ws = max(m, float(e.max())), wl + float((w * e).sum()), ws + float(w.sum())
-            yield pa.RecordBatch.from_arrays([pa.array([m]), pa.array([wl]), pa.array([ws])], names=["m", "wl", "w"])
-        r = fit_rows.select("f", "y").mapInArrow(errors, schema).agg(F.max("m"), F.sum("wl"), F.sum("w")).collect()[0]
+            yield pa.RecordBatch.from_arrays([pa.array([m]), pa.array([wl]), pa.array([ws]), pa.array([highest])],
+                                             names=["m", "wl", "w", "top"])
+        r = fit_rows.select("f", "y").mapInArrow(errors, schema).agg(F.max("m"), F.sum("wl"), F.sum("w"), F.max("top")).collect()[0]
+        top = r[3] if r[3] is not None and r[3] > -np.inf else top
         d, wl, ws = r[0] or 0.0, r[1] or 0.0, r[2] or 1.0
         avg_loss = (wl / d) / ws if d > 0 else 0.0
         if avg_loss >= 0.5 and parts:
@@ -546,7 +552,7 @@ def contract_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def one_class_svm_contracts(spark: SparkSession, base_dir: str, gamma: float = 0.1, nu: float = 0.1,
-                            features: int = 100, epochs: int = 30, seed: int = 12) -> DataFrame:
+                            features: int = 100, seed: int = 12) -> DataFrame:
     """One-class SVM with a Gaussian kernel (random Fourier features) on standardised terms.
 
     Minimises 0.5 |w|^2 - rho + mean(max(0, rho - w.z)) / nu; score = w.z - rho,
@@ -559,15 +565,14 @@ def one_class_svm_contracts(spark: SparkSession, base_dir: str, gamma: float = 0
                  F.lit(0).alias("t"))
     w, b = fourier_weights(2, features, gamma, seed)
     feats = fourier_features(z, "v", 2, w, b, ["ID_Contracts", "t"])
-    shards, _ = linear.shards_of(feats, "ID_Contracts")
-    spec = linear.LinearSpec("one_class", 1, l2=1.0, nu=nu, intercept=False, eta0=0.1, schedule="invscaling",
-                             average=True)
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit = linear.fit_linear(shards, "features", "t", features, spec, epochs, seed, None, 1.0, 1e-5, log)
+        fit = proximal.fit_proximal(feats, "features", "t", features, "one_class", l2=1.0, nu=nu, tol=1e-2)
     finally:
-        shards.unpersist()
-    rho = float(fit["extra"][0])
+        feats.unpersist()
     scored = linear.decision_scores(feats, "features", features, fit["w"], np.zeros(1), ["ID_Contracts"])
+    # For given weights the objective is lowest where a share nu of the points lies below rho.
+    rho = metrics.exact_quantile(scored.select(F.element_at("scores", 1).alias("s")), "s", nu) or 0.0
     score = F.element_at("scores", 1) - F.lit(rho)
     return scored.select("ID_Contracts", score.alias("score"), F.when(score < 0, -1).otherwise(1).alias("label"))
 
@@ -598,7 +603,7 @@ def multilabel_contract_statuses(spark: SparkSession, base_dir: str, epochs: int
     data = with_holdout(feats.join(labels, "ID_Contracts"))
     k = len(classes)
     fit_rows = data.filter(~F.col("holdout")).withColumn("y", F.transform("indicators", lambda v: v.cast("double")))
-    shards, _ = linear.shards_of(fit_rows, "ID_Contracts")
+    shards = gradient.shard(fit_rows, "ID_Contracts")
     spec = linear.LinearSpec("log", max(k, 1), l2=1e-4, eta0=0.1, schedule="invscaling", average=True)
     try:
         fit = _fit_multi(shards, spec, epochs, seed, k)

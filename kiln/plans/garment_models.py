@@ -1,10 +1,11 @@
 """Image classifiers and clustering over the garment images.
 
 Every model fits on the valid training images and scores the valid test
-images; x is pixels / 255 unless a job says raw pixels. Linear models use the
-distributed subgradient trainer (``kiln.operators.linear``); trees, forests,
-boosted stumps and k-means use MLlib; naive Bayes and AdaBoost are written as
-aggregates so that they follow the stated formulas exactly.
+images; x is pixels / 255 unless a job says raw pixels. Hinge and logistic models
+take stochastic steps (``kiln.operators.linear``); trees, forests, boosted stumps and
+k-means use MLlib; sparse and nu-SVMs follow the
+gradient over all rows (``kiln.operators.proximal``); naive Bayes and AdaBoost are
+written as aggregates so that they follow the stated formulas exactly.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators import linalg, linear, ranking
+from kiln.operators import gradient, linalg, linear, proximal, ranking
 from kiln.operators.dense import list_column
 from kiln.operators.gradient import SUM_SCHEMA, _emit, _sum_cells
 from kiln.operators.linalg import arrow_matrix
@@ -50,22 +51,24 @@ def _predict_ovr(test: DataFrame, fit: dict, x_col: str, dim: int, scale: float)
                          "scores")
 
 
-def _linear_classifier(spark, base_dir, spec: linear.LinearSpec, epochs: int, seed: int, tol=None):
-    train, test = _data(spark, base_dir)
-    shards, n = linear.shards_of(train, "image_id")
+def _one_vs_rest(train: DataFrame, x_col: str, dim: int, spec: linear.LinearSpec, seed: int, shards: int,
+                 tol: float = 1e-3, scale: float = SCALE, passes: int = 1000) -> dict:
+    """One linear model per class; ends when the loss stops falling by ``tol``, at the latest after ``passes``."""
+    rows = gradient.shard(train, "image_id", shards)
     try:
-        fit = linear.fit_linear(shards, "pixels", "label", PIXELS, spec, epochs, seed, LABELS, SCALE, tol, log)
+        fit = linear.fit_linear(rows, x_col, "label", dim, spec, passes, seed, LABELS, scale, tol, log)
     finally:
-        shards.unpersist()
-    return fit, train, test, n
+        rows.unpersist()
+    log.info("%s loss: %d passes, converged %s", spec.loss, fit["epochs"], fit["converged"])
+    return fit
 
 
-def sgd_classifier_garment(spark: SparkSession, base_dir: str, epochs: int = 30) -> DataFrame:
+def sgd_classifier_garment(spark: SparkSession, base_dir: str, shards: int = gradient.SHARDS) -> DataFrame:
     """One-vs-rest hinge loss with an elastic-net penalty (alpha 1e-4, L1 ratio 0.15), averaged SGD."""
     alpha, ratio = 1e-4, 0.15
-    spec = linear.LinearSpec("hinge", CLASSES, l2=alpha * (1 - ratio), l1=alpha * ratio, eta0=0.05,
-                             schedule="invscaling", average=True)
-    fit, _, test, _ = _linear_classifier(spark, base_dir, spec, epochs, 21, tol=1e-3)
+    train, test = _data(spark, base_dir)
+    spec = linear.LinearSpec("hinge", CLASSES, l2=alpha * (1 - ratio), l1=alpha * ratio, eta0=0.05, average=True)
+    fit = _one_vs_rest(train, "pixels", PIXELS, spec, 21, shards)
     return _predict_ovr(test, fit, "pixels", PIXELS, SCALE).select("image_id", "label", "predicted", "scores")
 
 
@@ -77,62 +80,76 @@ def _margins_report(spark, train: DataFrame, fit: dict, job: str, tol: float = 1
         y = F.when(F.col("label") == c, 1.0).otherwise(-1.0)
         rows.append(F.sum((y * F.element_at("scores", c + 1) <= 1 + tol).cast("long")).alias(str(c)))
     counts = scored.agg(*rows).collect()[0]
-    report = spark.createDataFrame([(c, int(counts[str(c)]), bool(fit["converged"]), int(fit["epochs"]))
+    report = spark.createDataFrame([(c, int(counts[str(c)] or 0), bool(fit["converged"]), int(fit["epochs"]))
                                     for c in LABELS], "class int, support_rows bigint, converged boolean, epochs int")
     write_version(report, f"{job_dir(spark, job)}/fit_report")
     log.info("%s: support rows %s, converged %s", job, [r for r in counts], fit["converged"])
     return report
 
 
-def linear_svc_garment(spark: SparkSession, base_dir: str, c: float = 1.0, epochs: int = 30) -> DataFrame:
+def linear_svc_garment(spark: SparkSession, base_dir: str, c: float = 1.0, shards: int = gradient.SHARDS) -> DataFrame:
     """Soft-margin linear SVM, C = 1, one-vs-rest; support rows and convergence are reported."""
     train, test = _data(spark, base_dir)
-    n = train.count()
-    spec = linear.LinearSpec("hinge", CLASSES, l2=1.0 / (c * n), eta0=0.05, schedule="invscaling", average=True)
-    shards, _ = linear.shards_of(train, "image_id")
-    try:
-        fit = linear.fit_linear(shards, "pixels", "label", PIXELS, spec, epochs, 22, LABELS, SCALE, 1e-4, log)
-    finally:
-        shards.unpersist()
+    spec = linear.LinearSpec("hinge", CLASSES, l2=1.0 / (c * max(1, train.count())), eta0=0.05, average=True)
+    fit = _one_vs_rest(train, "pixels", PIXELS, spec, 22, shards)
     _margins_report(spark, train, fit, "linear_svc_garment")
     return _predict_ovr(test, fit, "pixels", PIXELS, SCALE).select("image_id", "label", "predicted")
 
 
-def nu_svc_garment(spark: SparkSession, base_dir: str, nu: float = 0.7, epochs: int = 30) -> DataFrame:
-    """Linear nu-SVM (nu = 0.7), one-vs-rest."""
+def pair_votes(scores: str, pairs: list[tuple[int, int]], classes: list[int]) -> F.Column:
+    """Class that wins most of the pairwise decisions; the first on ties."""
+    def votes(c: int) -> F.Column:
+        won = [F.element_at(scores, i + 1) > 0 if c == a else F.element_at(scores, i + 1) < 0
+               for i, (a, b) in enumerate(pairs) if c in (a, b)]
+        return sum((w.cast("int") for w in won), F.lit(0))
+    counts = F.array(*[votes(c) for c in classes])
+    return F.element_at(F.array(*[F.lit(c) for c in classes]), F.array_position(counts, F.array_max(counts)).cast("int"))
+
+
+def nu_svc_garment(spark: SparkSession, base_dir: str, nu: float = 0.7, max_steps: int = 100) -> DataFrame:
+    """Linear nu-SVM (nu = 0.7) for each pair of classes; the class with most votes wins.
+
+    One class against all others would allow no nu above twice its share of the rows.
+    The log says whether ``max_steps`` passes over the rows were enough to converge.
+    """
     train, test = _data(spark, base_dir)
-    n = train.count()
-    spec = linear.LinearSpec("nu_svc", CLASSES, l2=1.0 / n, nu=nu, eta0=0.05, schedule="invscaling", average=True)
-    shards, _ = linear.shards_of(train, "image_id")
+    pairs = [(a, b) for a in LABELS for b in LABELS if a < b]
+    train = gradient.shard(train, "image_id")
     try:
-        fit = linear.fit_linear(shards, "pixels", "label", PIXELS, spec, epochs, 23, LABELS, SCALE, 1e-4, log)
+        fit = proximal.fit_proximal(train, "pixels", "label", PIXELS, "nu_svc", l2=1.0, nu=nu, pairs=pairs, scale=SCALE,
+                                    tol=1e-2, rounding=1.0, max_steps=max_steps)
     finally:
-        shards.unpersist()
-    return _predict_ovr(test, fit, "pixels", PIXELS, SCALE).select("image_id", "label", "predicted")
+        train.unpersist()
+    log.info("nu-SVM: %d steps, converged %s", fit["steps"], fit["converged"])
+    scored = linear.decision_scores(test, "pixels", PIXELS, fit["w"], fit["b"], ["image_id", "label"], SCALE)
+    return scored.select("image_id", "label", pair_votes("scores", pairs, LABELS).cast("int").alias("predicted"))
 
 
-def sparse_linear_svc_garment(spark: SparkSession, base_dir: str, c: float = 1.0, epochs: int = 30) -> DataFrame:
-    """L1-penalised squared hinge, one-vs-rest, C = 1; non-zero weights per class are reported."""
+def sparse_linear_svc_garment(spark: SparkSession, base_dir: str, c: float = 1.0, max_steps: int = 100) -> DataFrame:
+    """L1-penalised squared hinge, one-vs-rest, C = 1; non-zero weights per class are reported.
+
+    The log says whether ``max_steps`` passes over the rows were enough to converge.
+    """
     train, test = _data(spark, base_dir)
-    n = train.count()
-    spec = linear.LinearSpec("squared_hinge", CLASSES, l1=1.0 / (c * n), eta0=0.02, schedule="invscaling",
-                             average=False)
-    shards, _ = linear.shards_of(train, "image_id")
+    train = gradient.shard(train, "image_id")
     try:
-        fit = linear.fit_linear(shards, "pixels", "label", PIXELS, spec, epochs, 24, LABELS, SCALE, 1e-3, log)
+        fit = proximal.fit_proximal(train, "pixels", "label", PIXELS, "squared_hinge", l1=1.0 / (c * max(1, train.count())),
+                                    classes=LABELS, scale=SCALE, tol=5e-3, max_steps=max_steps)
     finally:
-        shards.unpersist()
-    nonzero = (np.abs(fit["w"]) > 0).sum(axis=0)
+        train.unpersist()
+    nonzero = (fit["w"] != 0).sum(axis=0)
     report = spark.createDataFrame([(c_, int(nonzero[c_])) for c_ in LABELS], "class int, nonzero_weights bigint")
     write_version(report, f"{job_dir(spark, 'sparse_linear_svc_garment')}/nonzero_weights")
-    log.info("sparse linear SVM non-zero weights per class: %s", nonzero.tolist())
+    log.info("sparse linear SVM: %d steps, converged %s, non-zero weights per class %s", fit["steps"], fit["converged"],
+             nonzero.tolist())
     return _predict_ovr(test, fit, "pixels", PIXELS, SCALE).select("image_id", "label", "predicted")
 
 
-def one_vs_rest_garment(spark: SparkSession, base_dir: str, epochs: int = 30) -> DataFrame:
+def one_vs_rest_garment(spark: SparkSession, base_dir: str, shards: int = gradient.SHARDS) -> DataFrame:
     """One logistic model per class against the rest; the highest score wins."""
-    spec = linear.LinearSpec("log", CLASSES, l2=1e-5, eta0=0.1, schedule="invscaling", average=True)
-    fit, _, test, _ = _linear_classifier(spark, base_dir, spec, epochs, 25, tol=1e-4)
+    train, test = _data(spark, base_dir)
+    spec = linear.LinearSpec("log", CLASSES, l2=1e-5, eta0=0.1, average=True)
+    fit = _one_vs_rest(train, "pixels", PIXELS, spec, 25, shards)
     return _predict_ovr(test, fit, "pixels", PIXELS, SCALE).select("image_id", "label", "predicted")
 
 
@@ -170,7 +187,7 @@ def rbf_feature_map(spark: SparkSession, base_dir: str, gamma: float = 1.0, feat
 
 
 def rbf_svc_garment(spark: SparkSession, base_dir: str, features: int = 1500, c: float = 1.0,
-                    epochs: int = 20, seed: int = 3) -> DataFrame:
+                    seed: int = 3, shards: int = gradient.SHARDS) -> DataFrame:
     """Gaussian-kernel SVM through random Fourier features; gamma = 1 / (784 * Var x)."""
     train, test = _data(spark, base_dir)
     v = train.select(F.explode("pixels").alias("p")).agg(F.var_pop(F.col("p") * SCALE)).collect()[0][0]
@@ -178,12 +195,8 @@ def rbf_svc_garment(spark: SparkSession, base_dir: str, features: int = 1500, c:
     w, b = fourier_weights(PIXELS, features, gamma, seed)
     ztrain = fourier_features(train, "pixels", PIXELS, w, b, ["image_id", "label"], SCALE)
     ztest = fourier_features(test, "pixels", PIXELS, w, b, ["image_id", "label"], SCALE)
-    shards, n = linear.shards_of(ztrain, "image_id")
-    spec = linear.LinearSpec("hinge", CLASSES, l2=1.0 / (c * n), eta0=0.2, schedule="invscaling", average=True)
-    try:
-        fit = linear.fit_linear(shards, "features", "label", features, spec, epochs, seed, LABELS, 1.0, 1e-4, log)
-    finally:
-        shards.unpersist()
+    spec = linear.LinearSpec("hinge", CLASSES, l2=1.0 / (c * max(1, train.count())), eta0=0.2, average=True)
+    fit = _one_vs_rest(ztrain, "features", features, spec, seed, shards, scale=1.0)
     return _predict_ovr(ztest, fit, "features", features, 1.0).select("image_id", "label", "predicted")
 
 
@@ -249,65 +262,77 @@ def gaussian_naive_bayes_garment(spark: SparkSession, base_dir: str, smoothing:
 
 # ---------------------------------------------------------------- k-means
 
-def _assign(df: DataFrame, centres: np.ndarray, keep: list[str]) -> DataFrame:
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster of each image, the first on ties, and its squared distance."""
+    d = (x * x).sum(1)[:, None] + (centres * centres).sum(1)[None, :] - 2 * x @ centres.T
+    return d.argmin(axis=1).astype(np.int32), d.min(axis=1)
+
+
+def _assign(df: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``image_id``, ``label``, ``cluster`` and ``distance`` of every image."""
     bc = df.sparkSession.sparkContext.broadcast(centres)
-    fields = [f for f in df.schema.fields if f.name in keep]
-    schema = T.StructType(fields + [T.StructField("cluster", T.IntegerType())])
 
     def run(batches):
         for bt in batches:
-            if bt.num_rows == 0:
-                continue
-            c = bc.value
-            x = arrow_matrix(bt, "pixels", PIXELS) * SCALE
-            d = (x * x).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2 * x @ c.T
-            yield pa.RecordBatch.from_arrays([bt.column(k) for k in keep] + [pa.array(d.argmin(axis=1).astype(np.int32))],
-                                             names=keep + ["cluster"])
-    return df.select(*keep, "pixels").mapInArrow(run, schema)
+            if bt.num_rows:
+                cluster, distance = _nearest(arrow_matrix(bt, "pixels", PIXELS) * SCALE, bc.value)
+                yield pa.RecordBatch.from_arrays([bt.column("image_id"), bt.column("label"), pa.array(cluster),
+                                                  pa.array(distance)], ["image_id", "label", "cluster", "distance"])
+    return df.select("image_id", "label", "pixels").mapInArrow(
+        run, "image_id long, label int, cluster int, distance double")
 
 
-def _centre_sums(assigned: DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _move_centres(df: DataFrame, before: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sums and sizes of the clusters, and how many images left the one they had ``before``: one pass."""
+    bc = df.sparkSession.sparkContext.broadcast((before, centres))
+    k = len(centres)
+
     def run(batches):
-        s = np.zeros((k, PIXELS))
-        cnt = np.zeros(k)
+        sums, moved = np.zeros((k, PIXELS + 1)), 0
         for bt in batches:
-            if bt.num_rows == 0:
-                continue
-            x = arrow_matrix(bt, "pixels", PIXELS) * SCALE
-            cl = bt.column("cluster").to_numpy(zero_copy_only=False)
-            np.add.at(s, cl, x)
-            np.add.at(cnt, cl, 1)
-        yield _emit(np.concatenate([s.ravel(), cnt]), {-1: 0.0})
-    vec, _ = _sum_cells(assigned.select("pixels", "cluster").mapInArrow(run, SUM_SCHEMA), k * PIXELS + k)
-    return vec[:k * PIXELS].reshape(k, PIXELS), vec[k * PIXELS:]
+            if bt.num_rows:
+                x = arrow_matrix(bt, "pixels", PIXELS) * SCALE
+                cluster = _nearest(x, bc.value[1])[0]
+                moved += int((cluster != _nearest(x, bc.value[0])[0]).sum())
+                member = (cluster[:, None] == np.arange(k)).astype(np.float64)
+                sums += member.T @ np.hstack([x, np.ones((len(x), 1))])
+        yield _emit(sums.ravel(), {-1: float(moved)})
+    vec, scalars = _sum_cells(df.select("pixels").mapInArrow(run, SUM_SCHEMA), k * (PIXELS + 1))
+    bc.unpersist()
+    sums = vec.reshape(k, PIXELS + 1)
+    return sums[:, :PIXELS], sums[:, PIXELS], int(scalars.get(-1, 0))
 
 
 def garment_kmeans_label_accuracy(spark: SparkSession, base_dir: str, k: int = 10, seed: int = 1,
-                                  max_rounds: int = 100) -> DataFrame:
+                                  max_rounds: int = 1000) -> DataFrame:
     """k-means on training images (MLlib), refined to a fixed point, clusters named by majority label.
 
     After MLlib's fit, assignment and mean updates are repeated until no image
     changes cluster, so every image sits in its nearest centre's cluster and
-    every centre is the mean of its members. The label accuracy is logged and
-    the centres are saved.
+    every centre is the mean of its members. An empty cluster starts again from the
+    image farthest from its centre. Images that still move after ``max_rounds``
+    passes are an error. The label accuracy is logged and the centres are saved.
     """
     train, _ = _data(spark, base_dir)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     vec = train.select(array_to_vector(F.transform("pixels", lambda v: v.cast("double") * SCALE)).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(vec)
     centres = np.array([np.asarray(c) for c in model.clusterCenters()])
-    assigned = _assign(train, centres, ["image_id", "label"]).persist()
+    before, settled = np.zeros_like(centres), False
     for _ in range(max_rounds):
-        sums, counts = _centre_sums(assigned.join(train.select("image_id", "pixels"), "image_id"), k)
-        empty = counts == 0
-        centres = np.where(empty[:, None], centres, sums / np.maximum(counts, 1)[:, None])
-        again = _assign(train, centres, ["image_id", "label"]).persist()
-        moved = again.join(assigned.select("image_id", F.col("cluster").alias("old")), "image_id") \
-            .filter(F.col("cluster") != F.col("old")).count()
-        assigned.unpersist()
-        assigned = again
-        if moved == 0 and not empty.any():
+        sums, counts, moved = _move_centres(train, before, centres)
+        settled = moved == 0 and (counts > 0).all()
+        if settled:
             break
+        before, centres = centres, np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
+        empty = np.flatnonzero(counts == 0)
+        if len(empty):
+            far = _assign(train, before).orderBy(F.desc("distance"), "image_id").limit(len(empty)).select("image_id")
+            for c, row in zip(empty, train.join(F.broadcast(far), "image_id").select("pixels").collect()):
+                centres[c] = np.array(row["pixels"]) * SCALE
+    if not settled:
+        raise RuntimeError(f"k-means: images still move after {max_rounds} passes")
+    assigned = _assign(train, centres).persist(StorageLevel.MEMORY_AND_DISK)
     votes = assigned.groupBy("cluster", "label").count()
     w = Window.partitionBy("cluster").orderBy(F.desc("count"), F.asc("label"))
     names = votes.withColumn("o", F.row_number().over(w)).filter(F.col("o") == 1) \
@@ -331,8 +356,8 @@ def _vectors(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector(F.transform("pixels", lambda v: v.cast("double"))))
 
 
-def tree_classifier_garment(spark: SparkSession, base_dir: str, max_depth: int = 12) -> DataFrame:
-    """One Gini decision tree (MLlib) on class names; probabilities ordered by class name."""
+def tree_classifier_garment(spark: SparkSession, base_dir: str, max_depth: int = 30) -> DataFrame:
+    """One Gini decision tree on class names, as deep as MLlib grows them; probabilities ordered by class name."""
     train, test = _data(spark, base_dir)
     train = _vectors(train.withColumn("label_name", label_name(F.col("label"))))
     test = _vectors(test.withColumn("label_name", label_name(F.col("label"))))
@@ -401,7 +426,7 @@ def adaboost_classifier_garment(spark: SparkSession, base_dir: str, rounds: int
     error. alpha = ln((1 - e) / e) + ln(K - 1).
     """
     train, test = _data(spark, base_dir)
-    shards, n = linear.shards_of(train, "image_id")
+    shards = train.persist(StorageLevel.MEMORY_AND_DISK)
     width = 256 // bins
     stumps: list[tuple] = []
     sc = spark.sparkContext

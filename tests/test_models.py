@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.operators import linear, trees
+from kiln.operators import linear, proximal, trees
 from kiln.plans import contract_models
 from kiln.plans.contract_models import elliptic_envelope, isolation_forest, polynomial_features, polynomial_fit
 
@@ -54,6 +54,31 @@ def test_linear_svr_fixture(spark):
     assert float(np.array([1.0, 1.0]) @ w + b) == pytest.approx(1.1, abs=0.05)
 
 
+def _clouds(spark, parts):
+    """Two overlapping clouds; the third feature is always 0 and the fourth is noise."""
+    rng = np.random.default_rng(4)
+    y = np.arange(400) % 2
+    x = np.column_stack([rng.normal(2.0 * y, 1), rng.normal(-1.0 * y, 1), np.zeros(400), rng.normal(0, 1, 400)])
+    df = spark.createDataFrame([(r.tolist(), int(c)) for r, c in zip(x, y)], "x array<double>, y int")
+    return df.repartition(parts).cache(), x, np.where(y == 1, 1.0, -1.0)
+
+
+def test_nu_bounds_the_errors_and_the_support_rows(spark):
+    df, x, y = _clouds(spark, 3)
+    fit = proximal.fit_proximal(df, "x", "y", 4, "nu_svc", l2=1.0, nu=0.4, pairs=[(1, 0)], tol=1e-2)
+    assert fit["converged"]
+    short = fit["extra"][0] - y * (x @ fit["w"][:, 0] + fit["b"][0])
+    # The corner of the loss is rounded over 0.1, and the fit ends slightly before the optimum.
+    assert (short > 0.1).mean() <= 0.4 + 0.03 and (short > 0).mean() >= 0.4 - 0.03
+
+
+def test_sparse_fit_is_the_same_for_any_partitioning(spark):
+    fits = [proximal.fit_proximal(_clouds(spark, parts)[0], "x", "y", 4, "squared_hinge", l1=0.1, classes=[1], max_steps=30)
+            for parts in (1, 7)]
+    assert np.allclose(fits[0]["w"], fits[1]["w"], atol=1e-9)
+    assert fits[0]["w"][2, 0] == 0 and fits[0]["w"][3, 0] == 0 and fits[0]["w"][0, 0] > 0.1
+
+
 def test_tree_fixture(spark):
     df = spark.createDataFrame([([1.0, 1.0], 0.1), ([5.0, 5.0], 1.5)], "f array<double>, y double")
     edges = [np.array([1.0, 5.0]), np.array([1.0, 5.0])]
