@@ -1,11 +1,10 @@
-"""Near copies among embeddings, found on a robust-pruned neighbour graph.
-
-Vectors are dealt to overlapping shards around cluster centres. In each shard a
-flat graph joins every vector to near ones in different directions; the
-adjacency lists of all shards are united. Searches start from medoids, walk
-greedily towards the query and, once in range, spread to all neighbours in
-range. The recall is audited against brute force, and shards overlap more until
-it is high enough. Every link is verified by its cosine in double precision.
+"""Near copies among embeddings, found in overlapping shards.
+
+Every vector is dealt to the shards of its nearest cluster centres, and all pairs
+within a shard are compared in double precision. The overlap of the shards is
+chosen by vectors made at the searched distance from known ones, so it doesn't
+depend on how many links the data hold. The recall is then audited against brute
+force, and shards overlap more until it is high enough.
 """
 
 from __future__ import annotations
@@ -24,13 +23,8 @@ RADIUS = 0.95
 SHARD_VECTORS = 1000
 MAX_SHARDS = 4096
 CENTRE_SAMPLE = 20_000
-CANDIDATES = 48
-DEGREE = 24
-FAR_LINKS = 8
-SLACK = 1.2
-WIDTH = 32
-ENTRIES = 16
-AUDITED = 256
+UNIT_VECTORS = 2048
+AUDITED = 1024
 LEAST_RECALL = 0.98
 
 
@@ -57,82 +51,47 @@ def centres(nodes: DataFrame, total: int) -> np.ndarray:
     return centre
 
 
-def robust_prune(vectors: np.ndarray) -> np.ndarray:
-    """Neighbours of each vector, -1 where there are fewer than the degree.
+def nearest_centres(vectors: np.ndarray, centre: np.ndarray, overlap: int) -> np.ndarray:
+    """Numbers of the ``overlap`` nearest centres of each vector."""
+    return np.argpartition(-(vectors @ centre.T), overlap - 1, axis=1)[:, :overlap]
 
-    The nearest candidate becomes a neighbour and removes those that it is much
-    nearer to than the vector itself is. A few far vectors keep the graph in one piece.
-    """
-    count = len(vectors)
-    alike = vectors @ vectors.T
-    np.fill_diagonal(alike, -2)
-    near = min(CANDIDATES, count - 1)
-    candidates = np.argpartition(-alike, near - 1, axis=1)[:, :near]
-    own = np.take_along_axis(alike, candidates, axis=1)
-    order = np.argsort(-own, axis=1, kind="stable")
-    candidates, own = np.take_along_axis(candidates, order, axis=1), np.take_along_axis(own, order, axis=1)
-    alive, row = np.ones_like(candidates, dtype=bool), np.arange(count)
-    out = np.full((count, DEGREE + FAR_LINKS), -1)
-    for place in range(DEGREE):
-        first = alive.argmax(axis=1)
-        some = alive[row, first]
-        if not some.any():
-            break
-        chosen = candidates[row, first]
-        out[some, place] = chosen[some]
-        alive &= SLACK * (1 - alike[chosen[:, None], candidates]) > 1 - own
-        alive[row, first] = False
-    out[:, DEGREE:] = np.random.default_rng(3).integers(0, count, (count, FAR_LINKS))
-    return out
-
-
-def medoids(vectors: np.ndarray) -> np.ndarray:
-    """The most central vector of each part of a shard."""
-    part = np.argmax(vectors @ vectors[:: max(1, len(vectors) // ENTRIES)].T, axis=1)
-    found = [np.flatnonzero(part == p) for p in np.unique(part)]
-    return np.array([rows[np.argmax(vectors[rows] @ vectors[rows].sum(axis=0))] for rows in found])
-
-
-def range_search(vectors: np.ndarray, neighbours: np.ndarray, radius: float) -> np.ndarray:
-    """For every vector, those within ``radius`` that a greedy walk finds, as a matrix."""
-    entries, found = medoids(vectors), np.zeros((len(vectors), len(vectors)), dtype=bool)
-    for start in range(0, len(vectors), 128):
-        queries = vectors[start:start + 128]
-        alike = np.full((len(queries), len(vectors)), -np.inf)
-        alike[:, entries] = queries @ vectors[entries].T
-        done = np.zeros_like(alike, dtype=bool)
-        while True:
-            top = np.partition(alike, -min(WIDTH, len(vectors)), axis=1)[:, -min(WIDTH, len(vectors))]
-            query, node = np.nonzero(~done & (alike > -np.inf) & (alike >= np.minimum(top, radius)[:, None]))
-            if not len(query):
-                break
-            done[query, node] = True
-            reached = neighbours[node]
-            query = np.repeat(query, reached.shape[1])[reached.ravel() >= 0]
-            reached = reached[reached >= 0]
-            new = np.unique((query * len(vectors) + reached)[alike[query, reached] == -np.inf])
-            query, reached = np.divmod(new, len(vectors))
-            for part in range(0, len(query), 50_000):
-                q, r = query[part:part + 50_000], reached[part:part + 50_000]
-                alike[q, r] = np.einsum("ij,ij->i", queries[q], vectors[r])
-        found[start:start + 128] = alike >= radius
-    return found | found.T
-
-
-def graph_links(nodes: DataFrame, centre: np.ndarray, overlap: int, radius: float) -> DataFrame:
-    """Links in range between ``nodes`` (``node``, ``copies``, ``embedding``).
+
+def meeting_share(vectors: np.ndarray, centre: np.ndarray, overlap: int, radius: float) -> float:
+    """How many of the vectors share a shard with a vector made at a cosine of ``radius`` to them."""
+    aside = np.random.default_rng(3).normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    partners = radius * vectors + np.sqrt(1 - radius ** 2) * aside
+    shards = np.zeros((len(vectors), len(centre)), dtype=bool)
+    np.put_along_axis(shards, nearest_centres(vectors, centre, overlap), True, axis=1)
+    return np.take_along_axis(shards, nearest_centres(partners, centre, overlap), axis=1).any(axis=1).mean()
+
+
+def wider(overlap: int, centre: np.ndarray) -> int:
+    """The next larger overlap."""
+    return min(len(centre), overlap + max(1, overlap // 4))
+
+
+def least_overlap(vectors: np.ndarray, centre: np.ndarray, radius: float) -> int:
+    """The overlap from which vectors in range share a shard often enough."""
+    overlap = min(2, len(centre))
+    while overlap < len(centre) and meeting_share(vectors, centre, overlap, radius) < LEAST_RECALL:
+        overlap = wider(overlap, centre)
+    return overlap
+
+
+def shard_links(nodes: DataFrame, centre: np.ndarray, overlap: int, radius: float) -> DataFrame:
+    """Links in range between ``nodes`` (``node``, ``copies``, ``embedding``) that share a shard.
 
     Returns per node and unit of work the ``links`` to rows with other vectors and
     a connected ``root``. A pair counts in the first of the shards it shares.
     """
     shared = nodes.sparkSession.sparkContext.broadcast(centre)
-    overlap = min(overlap, len(centre))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                alike = unit_vectors(batch.column(2)) @ shared.value.T
-                nearest = np.sort(np.argpartition(-alike, overlap - 1, axis=1)[:, :overlap], axis=1)
+                nearest = nearest_centres(unit_vectors(batch.column(2)), shared.value, overlap)
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(nearest.ravel()), overlap).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["node", "copies", "embedding", "shards"])
 
@@ -142,63 +101,51 @@ def graph_links(nodes: DataFrame, centre: np.ndarray, overlap: int, radius: floa
     sizes = members.groupBy("shard").agg(F.count("*").alias("size"))
     members = members.join(F.broadcast(sizes), "shard")  # one row per centre
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches):
-            names = unit["node"].to_numpy()
-            if len(names) > 1:
-                lists = [names[n[n >= 0]] for n in robust_prune(unit_vectors(unit["embedding"]))]
-                yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(lists, pa.list_(pa.int64()))], ["node", "near"])
-
-    graph = saved(deal_units(members, "shard", F.col("size"), "node", SHARD_VECTORS)
-                  .select("unit", "node", "embedding").mapInArrow(build, "node long, near array<long>")
-                  .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "vector-graph")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in units(batches):
-            names = unit["node"].to_numpy()
-            order = np.argsort(names)
-            near = unit["near"].combine_chunks()
-            counts = near.value_lengths().fill_null(0).to_numpy()
-            at = np.minimum(np.searchsorted(names, near.flatten().to_numpy(), sorter=order), len(names) - 1)
-            local = np.where(names[order[at]] == near.flatten().to_numpy(), order[at], -1)
-            neighbours = np.full((len(names), max(1, counts.max())), -1)
-            neighbours[np.arange(neighbours.shape[1]) < counts[:, None]] = local
-            linked = range_search(unit_vectors(unit["embedding"]), neighbours, radius)
-
-            shards = unit["shards"].combine_chunks().flatten().to_numpy().reshape(len(names), -1)
-            here = unit["shard"][0].as_py()
-            earlier = np.zeros_like(linked)
-            for shard in np.unique(shards[shards < here]):
-                has = (shards == shard).any(axis=1)
-                earlier |= has[:, None] & has[None, :]
-            linked &= to_compare(unit["side"].to_numpy()) & ~earlier
+            vectors = unit_vectors(unit["embedding"])
+            linked = (vectors @ vectors.T >= radius) & to_compare(unit["side"].to_numpy())
+            rows = np.flatnonzero(linked.any(axis=1))
+            if not len(rows):
+                continue
+            linked, unit = linked[np.ix_(rows, rows)], unit.take(rows)
+            shards = unit["shards"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+            known, column = np.unique(shards, return_inverse=True)
+            earlier = np.zeros((len(rows), len(known)), dtype=np.float32)
+            np.put_along_axis(earlier, column.reshape(shards.shape), shards < unit["shard"][0].as_py(), axis=1)
+            names, linked = unit["node"].to_numpy(), linked & (earlier @ earlier.T == 0)
             yield pa.RecordBatch.from_arrays([
                 pa.array(names), pa.array(linked @ unit["copies"].to_numpy()), pa.array(names[roots(linked)])],
                 ["node", "links", "root"])
 
-    return saved(deal_units(members.join(graph, "node", "left"), "shard", F.col("size"), "node", SHARD_VECTORS)
-                 .select("unit", "side", "node", "copies", "embedding", "near", "shard", "shards")
-                 .mapInArrow(search, "node long, links long, root long").filter("links > 0"), "vector-links")
+    return saved(deal_units(members, "shard", F.col("size"), "node", UNIT_VECTORS)
+                 .select("unit", "side", "node", "copies", "embedding", "shard", "shards")
+                 .mapInArrow(compare, "node long, links long, root long").filter("links > 0"), "vector-links")
+
+
+def audited(nodes: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Names and unit vectors of ``AUDITED`` random nodes."""
+    rows = nodes.orderBy(F.xxhash64(F.lit(5), "node")).limit(AUDITED).select("node", "embedding").toArrow()
+    return rows["node"].to_numpy(), unit_vectors(rows["embedding"])
 
 
-def audit_recall(nodes: DataFrame, links: DataFrame, radius: float) -> float:
-    """Share of the true links of ``AUDITED`` vectors, by brute force over all, that were found."""
-    asked = nodes.orderBy(F.xxhash64(F.lit(5), "node")).limit(AUDITED).select("node", "embedding").toArrow()
-    names, queries = asked["node"].to_pylist(), unit_vectors(asked["embedding"])
-    shared = nodes.sparkSession.sparkContext.broadcast((np.array(names), queries))
+def audit_recall(nodes: DataFrame, links: DataFrame, asked: tuple[np.ndarray, np.ndarray], radius: float) -> float:
+    """Share of its true links, by brute force over all, that an asked vector with links has on average."""
+    shared = nodes.sparkSession.sparkContext.broadcast(asked)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, queries = shared.value
-        total = 0
+        total = np.zeros(len(names), dtype=np.int64)
         for batch in batches:
             if batch.num_rows:
                 near = (unit_vectors(batch.column(2)) @ queries.T >= radius) & (batch.column(0).to_numpy()[:, None] != names)
-                total += int(batch.column(1).to_numpy() @ near.sum(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array([total])], ["n"])
+                total += batch.column(1).to_numpy() @ near
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(total)], ["node", "n"])
 
-    true = nodes.select("node", "copies", "embedding").mapInArrow(count, "n long").agg(F.sum("n")).first()[0]
-    found = links.filter(F.col("node").isin(names)).agg(F.coalesce(F.sum("links"), F.lit(0))).first()[0]
-    return found / true if true else 1.0
+    true = nodes.select("node", "copies", "embedding").mapInArrow(count, "node long, n long").groupBy("node").agg(
+        F.sum("n").alias("n")).filter("n > 0").collect()
+    found = dict(links.filter(F.col("node").isin(asked[0].tolist())).groupBy("node").agg(F.sum("links")).collect())
+    return float(np.mean([found.get(r["node"], 0) / r["n"] for r in true])) if true else 1.0
 
 
 def link_vectors(vectors: DataFrame, radius: float = RADIUS) -> DataFrame:
@@ -219,13 +166,13 @@ def link_vectors(vectors: DataFrame, radius: float = RADIUS) -> DataFrame:
     nodes = saved(rows.filter(usable).groupBy("embedding").agg(
         F.min("row").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
     total = nodes.count()
-    links = None
     if total > 1:
-        centre, overlap = centres(nodes, total), 2
-        links = graph_links(nodes, centre, overlap, radius)
-        while audit_recall(nodes, links, radius) < LEAST_RECALL and overlap < len(centre):
-            overlap *= 2
-            links = graph_links(nodes, centre, overlap, radius)
+        centre, asked = centres(nodes, total), audited(nodes)
+        overlap = least_overlap(asked[1], centre, radius)
+        links = shard_links(nodes, centre, overlap, radius)
+        while overlap < len(centre) and audit_recall(nodes, links, asked, radius) < LEAST_RECALL:
+            overlap = wider(overlap, centre)
+            links = shard_links(nodes, centre, overlap, radius)
     else:
         links = nodes.select("node", F.lit(0).cast("long").alias("links"), F.col("node").alias("root"))
 

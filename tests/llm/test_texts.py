@@ -131,6 +131,25 @@ def test_vector_links_match_brute_force(spark):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+@pytest.fixture
+def sparse_links():
+    """Random vectors of which few have a partner, just in range."""
+    draw = np.random.default_rng(6)
+    unit = draw.normal(size=(4000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = draw.normal(size=(200, 64))
+    aside -= (aside * unit[:200]).sum(axis=1, keepdims=True) * unit[:200]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.concatenate([unit, 0.951 * unit[:200] + math.sqrt(1 - 0.951 ** 2) * aside])
+
+
+def test_few_links_among_many_shards_are_found(spark, monkeypatch, sparse_links):
+    monkeypatch.setattr(vector_graph, "SHARD_VECTORS", 20)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(sparse_links)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r for r in vector_graph.link_vectors(table).collect()}
+    assert sum(found[4000 + i].component_id == i for i in range(200)) >= 196
+
+
 @pytest.mark.parametrize("run", [
     lambda t, path: chat.conversation_digests(t), lambda t, path: page_text.extract_text(t.withColumn("html", F.col("text"))
                                                                                         .drop("text")),
