@@ -84,7 +84,8 @@ def shard_links(nodes: DataFrame, centre: np.ndarray, overlap: int, radius: floa
     """Links in range between ``nodes`` (``node``, ``copies``, ``embedding``) that share a shard.
 
     Returns per node and unit of work the ``links`` to rows with other vectors and
-    a connected ``root``. A pair counts in the first of the shards it shares.
+    a connected ``root``. A pair counts in the first of the shards it shares, and
+    connects its nodes in all of them.
     """
     shared = nodes.sparkSession.sparkContext.broadcast(centre)
 
@@ -113,14 +114,14 @@ def shard_links(nodes: DataFrame, centre: np.ndarray, overlap: int, radius: floa
             known, column = np.unique(shards, return_inverse=True)
             earlier = np.zeros((len(rows), len(known)), dtype=np.float32)
             np.put_along_axis(earlier, column.reshape(shards.shape), shards < unit["shard"][0].as_py(), axis=1)
-            names, linked = unit["node"].to_numpy(), linked & (earlier @ earlier.T == 0)
+            names, first = unit["node"].to_numpy(), linked & (earlier @ earlier.T == 0)
             yield pa.RecordBatch.from_arrays([
-                pa.array(names), pa.array(linked @ unit["copies"].to_numpy()), pa.array(names[roots(linked)])],
+                pa.array(names), pa.array(first @ unit["copies"].to_numpy()), pa.array(names[roots(linked)])],
                 ["node", "links", "root"])
 
     return saved(deal_units(members, "shard", F.col("size"), "node", UNIT_VECTORS)
                  .select("unit", "side", "node", "copies", "embedding", "shard", "shards")
-                 .mapInArrow(compare, "node long, links long, root long").filter("links > 0"), "vector-links")
+                 .mapInArrow(compare, "node long, links long, root long").filter("links > 0 OR node != root"), "vector-links")
 
 
 def audited(nodes: DataFrame) -> tuple[np.ndarray, np.ndarray]:

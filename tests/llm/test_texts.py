@@ -150,6 +150,15 @@ def test_few_links_among_many_shards_are_found(spark, monkeypatch, sparse_links)
     assert sum(found[4000 + i].component_id == i for i in range(200)) >= 196
 
 
+def test_every_pair_of_a_shard_counts_once(spark, sparse_links):
+    """Also where vectors share several shards."""
+    nodes = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(sparse_links)],
+                                  "node long, copies long, embedding array<float>")
+    links = vector_graph.shard_links(nodes, sparse_links[300:303], 3, vector_graph.RADIUS)
+    assert {r.node: r.n for r in links.groupBy("node").agg(F.sum("links").alias("n")).collect()} == {
+        i: 1 for i in [*range(200), *range(4000, 4200)]}
+
+
 @pytest.mark.parametrize("run", [
     lambda t, path: chat.conversation_digests(t), lambda t, path: page_text.extract_text(t.withColumn("html", F.col("text"))
                                                                                         .drop("text")),
