@@ -10,9 +10,11 @@ force, and shards overlap more until it is high enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,14 @@ AUDITED = 1024
 LEAST_RECALL = 0.98
 
 
+class Shards(NamedTuple):
+    """Shards of the vectors of one length, numbered from ``first``."""
+
+    centre: np.ndarray
+    overlap: int
+    first: int
+
+
 def unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Rows of an Arrow list column as unit vectors in double precision."""
     array = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -80,21 +90,23 @@ def least_overlap(vectors: np.ndarray, centre: np.ndarray, radius: float) -> int
     return overlap
 
 
-def shard_links(nodes: DataFrame, centre: np.ndarray, overlap: int, radius: float) -> DataFrame:
+def shard_links(nodes: DataFrame, shards: dict[int, Shards], radius: float) -> DataFrame:
     """Links in range between ``nodes`` (``node``, ``copies``, ``embedding``) that share a shard.
 
-    Returns per node and unit of work the ``links`` to rows with other vectors and
+    ``shards`` has those of every length of vectors. Returns per node and unit of work the ``links`` to rows with other vectors and
     a connected ``root``. A pair counts in the first of the shards it shares, and
     connects its nodes in all of them.
     """
-    shared = nodes.sparkSession.sparkContext.broadcast(centre)
+    shared = nodes.sparkSession.sparkContext.broadcast(shards)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                nearest = nearest_centres(unit_vectors(batch.column(2)), shared.value, overlap)
+            lengths = pc.list_value_length(batch.column(2))
+            for length in lengths.unique().to_pylist():
+                part, (centre, overlap, first) = batch.filter(pc.equal(lengths, length)), shared.value[length]
+                nearest = nearest_centres(unit_vectors(part.column(2)), centre, overlap) + first
                 lists = pa.FixedSizeListArray.from_arrays(pa.array(nearest.ravel()), overlap).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["node", "copies", "embedding", "shards"])
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], ["node", "copies", "embedding", "shards"])
 
     placed = saved(nodes.select("node", "copies", "embedding").mapInArrow(
         place, "node long, copies long, embedding array<float>, shards array<long>"), "vector-shards")
@@ -149,34 +161,43 @@ def audit_recall(nodes: DataFrame, links: DataFrame, asked: tuple[np.ndarray, np
     return float(np.mean([found.get(r["node"], 0) / r["n"] for r in true])) if true else 1.0
 
 
+def search(nodes: DataFrame, radius: float) -> DataFrame:
+    """Links between all ``nodes``, searched for each length of vectors with a high enough recall."""
+    shards, asked, first = {}, {}, 0
+    for length, total in nodes.groupBy(F.size("embedding")).count().collect():
+        centre, overlap = np.zeros((1, length)), 1
+        if total > SHARD_VECTORS:
+            own = nodes.filter(F.size("embedding") == length)
+            centre, asked[length] = centres(own, total), audited(own)
+            overlap = least_overlap(asked[length][1], centre, radius)
+        shards[length] = Shards(centre, overlap, first)
+        first += len(centre)
+    while True:
+        links = shard_links(nodes, shards, radius)
+        missed = [n for n in asked if shards[n].overlap < len(shards[n].centre) and audit_recall(
+            nodes.filter(F.size("embedding") == n), links, asked[n], radius) < LEAST_RECALL]
+        if not missed:
+            return links
+        for n in missed:
+            shards[n] = shards[n]._replace(overlap=wider(shards[n].overlap, shards[n].centre))
+
+
 def link_vectors(vectors: DataFrame, radius: float = RADIUS) -> DataFrame:
-    """Link vectors whose cosine is at least ``radius``.
+    """Link vectors of equal length whose cosine is at least ``radius``.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Returns one row per input row:
     ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (smallest
     vec_id that links lead to, its own included) and ``kept``. Vectors that are
-    null, empty, zero, of an unusual length or hold null or non-finite numbers
-    link with nothing. Equal vectors are linked without being searched.
+    null, empty, zero or hold null or non-finite numbers link with nothing. Equal
+    vectors are linked without being searched.
     """
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    real = F.coalesce(~odd & F.exists("embedding", lambda x: x != 0), F.lit(False))
+    usable = F.coalesce(~odd & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = saved(vectors.select("vec_id", F.col("embedding").cast("array<float>").alias("embedding"),
                                 F.monotonically_increasing_id().alias("row")), "vectors")
-    lengths = rows.filter(real).groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = real & (F.size("embedding") == (lengths["n"] if lengths else 0))
     nodes = saved(rows.filter(usable).groupBy("embedding").agg(
         F.min("row").alias("node"), F.count("*").alias("copies")), "distinct-vectors")
-    total = nodes.count()
-    if total > 1:
-        centre, asked = centres(nodes, total), audited(nodes)
-        overlap = least_overlap(asked[1], centre, radius)
-        links = shard_links(nodes, centre, overlap, radius)
-        while overlap < len(centre) and audit_recall(nodes, links, asked, radius) < LEAST_RECALL:
-            overlap = wider(overlap, centre)
-            links = shard_links(nodes, centre, overlap, radius)
-    else:
-        links = nodes.select("node", F.lit(0).cast("long").alias("links"), F.col("node").alias("root"))
-
+    links = search(nodes, radius)
     classes = connect(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     known = nodes.join(counts, "node", "left").join(classes, "node", "left").select(

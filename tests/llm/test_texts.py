@@ -131,6 +131,13 @@ def test_vector_links_match_brute_force(spark):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [0.0, 1.0, 0.0]), (4, [1.0, 0.0]), (5, [2.0, 0.1]), (6, [1.0, 0.0])]
+    found = vector_graph.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (2, 4), 5: (2, 4), 6: (2, 4)}
+
+
 @pytest.fixture
 def sparse_links():
     """Random vectors of which few have a partner, just in range."""
@@ -154,7 +161,7 @@ def test_every_pair_of_a_shard_counts_once(spark, sparse_links):
     """Also where vectors share several shards."""
     nodes = spark.createDataFrame([(i, 1, v.tolist()) for i, v in enumerate(sparse_links)],
                                   "node long, copies long, embedding array<float>")
-    links = vector_graph.shard_links(nodes, sparse_links[300:303], 3, vector_graph.RADIUS)
+    links = vector_graph.shard_links(nodes, {64: vector_graph.Shards(sparse_links[300:303], 3, 0)}, vector_graph.RADIUS)
     assert {r.node: r.n for r in links.groupBy("node").agg(F.sum("links").alias("n")).collect()} == {
         i: 1 for i in [*range(200), *range(4000, 4200)]}
 
