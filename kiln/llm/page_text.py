@@ -2,8 +2,10 @@
 
 Every node of a page's tree gets the characters it has per tag, adjusted for how
 much of them is link text. The subtree whose children's densities sum up highest
-holds the article. Other parts on the way from the body to it are added if they
-are at least as dense as the sparsest node on that way.
+holds the article or its longest part. What encloses it is taken as a whole if it
+is an article or main element, or if its other parts are mostly plain text. Further
+parts on the way from the body are added if they are at least as dense as the
+sparsest node on that way.
 """
 
 from __future__ import annotations
@@ -128,6 +130,19 @@ def measure(nodes: list[Node]) -> None:
             node.parent.total += node.density
 
 
+def whole_article(way: list[Node]) -> int:
+    """Place of the whole article on the ``way`` from its densest subtree up to the root."""
+    for tag in ("article", "main"):
+        if places := [i for i, node in enumerate(way) if node.tag == tag]:
+            return places[-1]
+    top = 0
+    for i, (below, above) in enumerate(zip(way, way[1:]), 1):
+        chars, links = above.chars - below.chars, above.link_chars - below.link_chars
+        if chars > 2 * links:
+            top = i
+    return top
+
+
 def main_parts(nodes: list[Node]) -> set[int]:
     """Ids of the subtrees that make up the article."""
     usable: set[int] = set()
@@ -138,10 +153,12 @@ def main_parts(nodes: list[Node]) -> set[int]:
     for node in nodes:
         if id(node) in usable and node.tag in BLOCKS and node.total > best.total:
             best = node
-    way, chosen = [best], {id(best)}
+    way = [best]
     while way[-1].parent:
         way.append(way[-1].parent)
     threshold = min(node.density for node in way)
+    way = way[whole_article(way):]
+    chosen = {id(way[0])}
     for below, above in zip(way, way[1:]):
         chosen |= {id(p) for p in above.parts if isinstance(p, Node) and p is not below and p.chars
                    and (p.density >= threshold or p.tag in HEADINGS)}

@@ -84,6 +84,16 @@ def test_main_text():
     assert page_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+@pytest.mark.parametrize("around", ["<article>%s</article>", "<main>%s</main>", "<div><div>%s</div></div>"])
+def test_short_parts_of_an_article_stay(around):
+    """Made-up text: an opening paragraph, a long section and a short one."""
+    parts = ["Title", "o" * 200, "Long", *["l" * 500] * 10, "Short", *["s" * 200] * 3]
+    tags = [f"<h2>{p}</h2>" if len(p) < 9 else f"<p>{p}</p>" for p in parts]
+    page = around % f"{''.join(tags[:2])}<section>{''.join(tags[2:13])}</section><section>{''.join(tags[13:])}</section>"
+    menu = "<ul>" + "<li><a href=/>Elsewhere</a></li>" * 9 + "</ul>"
+    assert page_text.main_text(f"<body>{menu}{page}{menu}</body>").split("\n\n") == parts
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>é" + "x" * 200
     pages = spark.createDataFrame([(3, "u", big), (1, "u\r\nX: y", big), (2, None, None), (4, "u", "small"), (5, "u", "small"),
