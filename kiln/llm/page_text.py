@@ -29,15 +29,17 @@ BLOCKS = {
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that are never part of an article.
 APART = {
-    "aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "input", "map", "menu",
+    "aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "head", "iframe", "input", "map", "menu",
     "nav", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title", "video"}
-ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "menubar",
+ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "menubar",
          "navigation", "search", "toolbar"}
 #: Words of class and id names that mark menus, notices, adverts, comments and the like.
 ASIDES = re.compile(
     r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|"
     r"modal|nav\w*|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|sign-?up|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[-_\s])", re.IGNORECASE)
+#: Names of discussions, which can be longer than the article but never hold it.
+DISCUSSIONS = re.compile(r"(?:^|\s)(?:comments?|comments?-(?:area|list|section)|disqus_thread|respond)(?:$|\s)", re.IGNORECASE)
 #: Open elements that a start tag ends, where their end tags may be left out.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -47,10 +49,10 @@ SCOPES = {"table", "ul", "ol", "dl", "div", "article", "section", "main", "block
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "apart", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "apart", "marked", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, apart: bool = False):
-        self.tag, self.parent, self.apart = tag, parent, apart
+    def __init__(self, tag: str, parent: Node | None, apart: bool = False, marked: bool = False):
+        self.tag, self.parent, self.apart, self.marked = tag, parent, apart, marked
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -78,14 +80,16 @@ class TreeBuilder(HTMLParser):
                 break
             open_node = open_node.parent
         names = dict(attrs)
-        apart = tag in APART or (names.get("role") or "").lower() in ROLES or tag != "body" and any(
-            ASIDES.search(names.get(name) or "") for name in ("class", "id"))
+        role, labels = (names.get("role") or "").lower(), [names.get(name) or "" for name in ("class", "id")]
+        whole = tag in ("body", "article", "main")
+        apart = tag in APART or role in ROLES or not whole and any(map(DISCUSSIONS.search, labels))
+        marked = not whole and (tag == "form" or role == "form" or any(map(ASIDES.search, labels)))
         if tag == "header":  # the header of an article holds its title
             above = self.at
             while above and above.tag not in ("article", "main"):
                 above = above.parent
             apart = apart or above is None
-        node = Node(tag, self.at, apart)
+        node = Node(tag, self.at, apart, marked)
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -105,6 +109,43 @@ class TreeBuilder(HTMLParser):
         self.at.parts.append(data)
 
 
+def ancestors(node: Node | None) -> Iterator[Node]:
+    """The node and all that hold it."""
+    while node:
+        yield node
+        node = node.parent
+
+
+def settle_marks(nodes: list[Node]) -> None:
+    """Set marked elements apart, unless one holds most of the page's plain text.
+
+    A name such as "no-sidebar" or a form can belong to the container of the whole page,
+    but not where an article or main element with text stands beside it.
+    """
+    if not any(node.marked for node in nodes):
+        return
+    hidden: set[int] = set()
+    for node in nodes:
+        if node.apart or node.parent and id(node.parent) in hidden:
+            hidden.add(id(node))
+    plain: dict[int, int] = {}
+    for node in reversed(nodes):  # children come after their parents
+        if id(node) not in hidden and node.tag != "a":
+            own = plain.get(id(node), 0) + sum(len(p) for p in node.parts if isinstance(p, str) and not p.isspace())
+            plain[id(node)] = own
+            if node.parent and not node.marked:
+                plain[id(node.parent)] = plain.get(id(node.parent), 0) + own
+    holder = max((node for node in nodes if node.marked), key=lambda node: plain.get(id(node), 0))
+    around = {id(node) for node in ancestors(holder)}
+    beside = any(node.tag in ("article", "main") and plain.get(id(node)) and id(node) not in around
+                 and not any(above.marked for above in ancestors(node)) for node in nodes)
+    if not beside and plain.get(id(holder), 0) > plain.get(id(nodes[0]), 0):  # more than all that isn't marked
+        for node in ancestors(holder):
+            node.marked = False
+    for node in nodes:
+        node.apart = node.apart or node.marked
+
+
 def measure(nodes: list[Node]) -> None:
     """Set the composite text density of every node and the sum of its children's.
 
@@ -170,6 +211,7 @@ def main_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    settle_marks(builder.nodes)
     measure(builder.nodes)
     chosen = main_parts(builder.nodes)
     blocks, line = [], []

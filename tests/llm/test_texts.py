@@ -94,6 +94,21 @@ def test_short_parts_of_an_article_stay(around):
     assert page_text.main_text(f"<body>{menu}{page}{menu}</body>").split("\n\n") == parts
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content no-sidebar">', "</div>"), ('<main class="nav-open">', "</main>"),
+    ('<article class="post tag-social hentry">', "</article>"), ('<form id="page"><div class="has-menu">', "</div></form>")])
+def test_names_and_forms_around_the_article(start, end):
+    """A made-up page whose menu, search form and long discussion stay out all the same."""
+    text = "A paragraph of the article that is long enough. " * 5
+    page = (f'<div class="menu">Menu</div>{start}<h1>Title</h1><p>{text}</p><form>Search</form>'
+            f'<div id="comments"><p>{"So true! " * 99}</p></div>{end}<div class="sidebar">More</div>')
+    assert page_text.main_text(page) == f"Title\n\n{text.strip()}"
+
+
+def test_long_advert_beside_a_short_article():
+    assert page_text.main_text(f'<div class="ad">{"Buy this! " * 9}</div><article><p>Short news.</p></article>') == "Short news."
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = "<p>é" + "x" * 200
     pages = spark.createDataFrame([(3, "u", big), (1, "u\r\nX: y", big), (2, None, None), (4, "u", "small"), (5, "u", "small"),
