@@ -165,8 +165,9 @@ def jaccard_links(shingles: list[np.ndarray], threshold: float) -> np.ndarray:
 def verified_links(docs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
     """Decide the pairs within candidate classes on the full sets.
 
-    ``members`` has ``doc_id``, ``set_key``, ``node``, ``copies``, ``root`` and
-    ``size`` of the class. Returns per node and unit the ``links`` to documents
+    ``members`` has ``doc_id``, ``text_sha256``, ``set_key``, ``node``, ``copies``,
+    ``root`` and ``size`` of the class. Texts are fetched by ``doc_id``, or by
+    their checksum where that is null. Returns per node and unit the ``links`` to documents
     with other sets, and a connected ``root``.
     """
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[np.ndarray]]]:
@@ -190,7 +191,11 @@ def verified_links(docs: DataFrame, members: DataFrame, threshold: float) -> Dat
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(linked @ unit["copies"].to_numpy()),
                                                   pa.array(nodes[roots(linked)])], ["node", "links", "root"])
 
-    texts = members.join(docs.select("doc_id", body("text").alias("text")), "doc_id")
+    columns = ["node", "copies", "set_key", "root", "size", "text"]
+    named = members.join(docs.select("doc_id", body("text").alias("text")), "doc_id").select(columns)
+    unnamed = docs.filter("doc_id IS NULL").select(
+        F.sha2(body("text"), 256).alias("text_sha256"), body("text").alias("text")).dropDuplicates(["text_sha256"])
+    texts = named.unionByName(members.filter("doc_id IS NULL").join(unnamed, "text_sha256").select(columns))
     dealt = deal_units(texts, "root", F.col("size"), "node", SETS_AT_ONCE)
     return saved(dealt.select("unit", "side", "node", "copies", "set_key", "text")
                  .mapInArrow(verify, "node long, links long, root long"), "set-links")
@@ -205,14 +210,13 @@ def join_similar(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
     included) and ``kept`` (one row of each class: that with the smallest doc_id).
     Words are runs of letters, digits and underscores, whatever their case. Rows
     with equal sets are linked without being compared. Texts without words, null
-    ones too, link with nothing. Rows with a null doc_id are only linked to rows
-    with an equal set.
+    ones too, link with nothing.
     """
     runs = runs_for(threshold, levels, recall)
     rows = sketch_sets(docs, runs, levels)
     sets = saved(rows.filter("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("row").alias("node"), F.count("*").alias("copies"), F.min("doc_id").alias("doc_id"),
-        F.min("choices").alias("choices")), "sets")
+        F.min("text_sha256").alias("text_sha256"), F.min("choices").alias("choices")), "sets")
     candidates = connect(candidate_links(split_buckets(sets, runs, levels, small), sets, threshold, small))
     classes = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
     sizes = classes.groupBy("root").agg(F.count("*").alias("size"))

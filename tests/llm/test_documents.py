@@ -122,6 +122,16 @@ def test_similar_documents_match_brute_force(spark):
     assert all(r.kept == (i == r.component_id) for i, r in found.items())
 
 
+def test_similar_documents_without_an_id_are_linked(spark):
+    words = [f"w{i}" for i in range(100)]
+    near = [" ".join(words[:n]) for n in (100, 99, 98, 98)]
+    docs = table(spark, [(None, near[0], "a"), (None, near[1], "a"), (7, near[2], "a"), (None, near[3], "a"), (None, "other", "a")])
+    found = jaccard_join.join_similar(docs).collect()
+    assert sorted((r.n_links, r.component_id or 0, r.kept) for r in found) == [
+        (0, 0, True), (3, 7, False), (3, 7, False), (3, 7, False), (3, 7, True)]
+    assert jaccard_join.drop_similar(docs).count() == 2
+
+
 def test_empty_tables(spark):
     none = table(spark, []).limit(0)
     assert chunk_dedup.mark_copies(none).count() == 0
