@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators import gradient, linalg, linear, proximal, ranking
+from kiln.operators import extra_trees, gradient, linalg, linear, proximal, ranking
 from kiln.operators.dense import list_column
 from kiln.operators.gradient import SUM_SCHEMA, _emit, _sum_cells
 from kiln.operators.linalg import arrow_matrix
@@ -395,6 +395,21 @@ def forest_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5,
     return spark.createDataFrame(rows, "fold int, rows bigint, accuracy double")
 
 
+def extra_trees_cross_validation(spark: SparkSession, base_dir: str, folds: int = 10, trees: int = 150,
+                                 seed: int = 0) -> DataFrame:
+    """Accuracy of fully grown, extremely randomised trees on each of ten contiguous folds; fold -1 has the mean."""
+    train = ranking.kfold(_data(spark, base_dir)[0], ["image_id"], folds)
+    data = train.persist(StorageLevel.MEMORY_AND_DISK)
+    scored = extra_trees.cross_validated_classes(data, folds, trees, CLASSES, seed)
+    by_fold = scored.groupBy("fold").agg(F.count("*").alias("rows"), F.avg((F.col("predicted") == F.col("label")).cast("double"))
+                                         .alias("accuracy"))
+    path = write_version(by_fold, f"{job_dir(spark, 'extra_trees_cross_validation')}/folds")
+    data.unpersist()
+    result = spark.read.parquet(path)
+    mean = result.agg(F.lit(-1).alias("fold"), F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.avg("accuracy").alias("accuracy"))
+    return result.unionByName(mean)
+
+
 def gbt_footwear_classifier(spark: SparkSession, base_dir: str, rounds: int = 50, rate: float = 1.0) -> DataFrame:
     """Gradient-boosted stumps (MLlib, log loss) deciding footwear (labels 5, 7, 9) from raw pixels."""
     train, test = _data(spark, base_dir)

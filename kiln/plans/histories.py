@@ -182,12 +182,13 @@ LEFT JOIN r ON r.ID_Contract_Contracts = c.ID_Contracts AND r.D = c.D
 def monthly_snapshots_frame(contracts: DataFrame, histories: dict[str, DataFrame],
                             first: int, last: int) -> DataFrame:
     """Snapshots at the month ends of months ``first..last`` (month indices), stacked."""
-    base = contracts.select(
+    # A sequence whose start lies behind its end counts down, so later contracts go first.
+    started = contracts.filter(month_index(F.col("StartDate")) <= last)
+    base = started.select(
         "ID_Contracts", "Status", "MonthlyPayments", "RentedSpace", "StartDate", "EndDate",
         "RenterType",
         F.explode(F.sequence(F.greatest(month_index(F.col("StartDate")), F.lit(first)),
                              F.lit(last))).alias("__m"))
-    base = base.filter(F.col("__m") <= F.lit(last))
     out = base
     for (table, value, ts), alias in ((STATUS, "__s"), (PAYMENT, "__p"), (SPACE, "__r")):
         spans = month_spans(histories[table], HKEY, ts, first, last, {value: alias})

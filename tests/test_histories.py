@@ -97,3 +97,12 @@ def test_asof_dates_count_a_change_on_the_date(spark):
            temporal.asof_dates(base, "k", "at", {"found": (hist, "k", "t")}).collect()}
     assert got == {(1, D(2024, 3, 31)): D(2024, 3, 31), (1, D(2024, 3, 30)): D(2024, 1, 1),
                    (5, D(2024, 1, 1)): None}
+
+
+def test_monthly_snapshots_equal_single_ones_in_a_closed_range(spark, tiny):
+    """Also where most contracts start after the range."""
+    months = histories.monthly_contract_snapshots(spark, tiny, "2020-11", "2020-12")
+    for day in (D(2020, 11, 30), D(2020, 12, 31)):
+        found = months.filter(F.col("SnapshotDate") == day).drop("SnapshotDate")
+        expected = histories.contract_snapshot(spark, tiny, day.isoformat())
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect())) != []
