@@ -151,8 +151,31 @@ def unflatten(flat: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
+def input_gradient(params: list[np.ndarray], acts: list[np.ndarray], grad_out: np.ndarray, hidden: str = "relu") -> np.ndarray:
+    """Gradient of a loss by every row's inputs, given d loss / d output."""
+    g = grad_out
+    for i in reversed(range(len(params) // 2)):
+        g = g @ params[2 * i].T
+        if i > 0:
+            g = g * _act_grad(acts[i], hidden)
+    return g
+
+
+class Perceptron:
+    """A dense network as trainers use it: outputs and gradients for given parameters."""
+
+    def __init__(self, hidden: str = "relu"):
+        self.hidden = hidden
+
+    def forward(self, params: list[np.ndarray], x: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        return mlp_forward(params, x, self.hidden)
+
+    def backward(self, params: list[np.ndarray], acts: list[np.ndarray], grad_out: np.ndarray) -> list[np.ndarray]:
+        return mlp_backward(params, acts, grad_out, self.hidden)
+
+
 class Optimizer:
-    """Plain SGD or Adam (Kingma and Ba 2015) over a list of arrays."""
+    """Plain SGD, SGD with momentum 0.9 or Adam (Kingma and Ba 2015) over a list of arrays."""
 
     def __init__(self, kind: str, lr: float, beta1: float = 0.9, beta2: float = 0.999,
                  eps: float = 1e-7):
@@ -161,6 +184,9 @@ class Optimizer:
     def step(self, params, grads, state):
         if self.kind == "sgd":
             return [p - self.lr * g for p, g in zip(params, grads)], state
+        if self.kind == "momentum":
+            m = [self.b1 * mi + g for mi, g in zip(state["m"], grads)]
+            return [p - self.lr * mi for p, mi in zip(params, m)], {"t": state["t"] + 1, "m": m}
         t = state["t"] + 1
         m = [self.b1 * mi + (1 - self.b1) * g for mi, g in zip(state["m"], grads)]
         v = [self.b2 * vi + (1 - self.b2) * g * g for vi, g in zip(state["v"], grads)]
@@ -171,4 +197,6 @@ class Optimizer:
     def init_state(self, params):
         if self.kind == "sgd":
             return {"t": 0}
+        if self.kind == "momentum":
+            return {"t": 0, "m": [np.zeros_like(p) for p in params]}
         return {"t": 0, "m": [np.zeros_like(p) for p in params], "v": [np.zeros_like(p) for p in params]}

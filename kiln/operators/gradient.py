@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators.dense import (Optimizer, cross_entropy_rows, flatten, list_column,
-                                  mlp_backward, mlp_forward, softmax, unflatten)
+from kiln.operators.dense import (Optimizer, Perceptron, cross_entropy_rows, flatten, list_column, softmax,
+                                  unflatten)
 from kiln.operators.linalg import arrow_matrix
 
 SUM_SCHEMA = "vector array<double>, keys array<long>, metrics array<double>"
@@ -73,14 +73,17 @@ def _sum_cells(partial: DataFrame, size: int) -> tuple[np.ndarray, dict[int, flo
 
 
 def local_sgd(shards: DataFrame, x_col: str, y_col: str, dim: int, params: list[np.ndarray],
-              optimizer: Optimizer, epochs: int, batch: int, seed: int, hidden: str = "relu",
+              optimizer: Optimizer, epochs: int, batch: int, seed: int, network=Perceptron(),
               scale: float = 1.0, on_epoch: Callable[[int, list[np.ndarray], dict], None] | None = None
               ) -> list[np.ndarray]:
-    """Train a softmax classifier network by per-shard mini-batch steps and averaging."""
+    """Train a softmax classifier ``network`` by per-shard mini-batch steps and averaging.
+
+    The optimizer's moments are averaged like the parameters.
+    """
     spark = shards.sparkSession
     sc = spark.sparkContext
     state = optimizer.init_state(params)
-    adam = optimizer.kind == "adam"
+    moments = [name for name in ("m", "v") if name in state]
     for epoch in range(epochs):
         bc = sc.broadcast((params, state))
 
@@ -95,19 +98,19 @@ def local_sgd(shards: DataFrame, x_col: str, y_col: str, dim: int, params: list[
                 order = rng.permutation(len(x))
                 for s in range(0, len(x), batch):
                     idx = order[s:s + batch]
-                    out, acts = mlp_forward(p, x[idx], hidden)
+                    out, acts = network.forward(p, x[idx])
                     loss += float(cross_entropy_rows(out, y[idx]).sum())
                     correct += float((out.argmax(axis=1) == y[idx]).sum())
                     g = softmax(out)
                     g[np.arange(len(idx)), y[idx]] -= 1.0
-                    p, st = optimizer.step(p, mlp_backward(p, acts, g / len(idx), hidden), st)
+                    p, st = optimizer.step(p, network.backward(p, acts, g / len(idx)), st)
                 n += len(x)
             if not n:
                 return
-            parts = p + (st["m"] + st["v"] if adam else [])
+            parts = sum((st[name] for name in moments), p)
             yield _emit(flatten(parts) * n, {-1: n, -2: loss, -3: correct, -4: st["t"] * n})
 
-        size = sum(a.size for a in params) * (3 if adam else 1)
+        size = sum(a.size for a in params) * (1 + len(moments))
         vec, sc_ = _sum_cells(shards.mapInArrow(run, SUM_SCHEMA), size)
         bc.unpersist()
         n = sc_.get(-1, 0.0)
@@ -116,18 +119,15 @@ def local_sgd(shards: DataFrame, x_col: str, y_col: str, dim: int, params: list[
         avg = vec / n
         count = sum(a.size for a in params)
         params = unflatten(avg[:count], params)
-        if adam:
-            state = {"t": int(round(sc_[-4] / n)), "m": unflatten(avg[count:2 * count], params),
-                     "v": unflatten(avg[2 * count:], params)}
-        else:
-            state = {"t": state["t"]}
+        state = {"t": int(round(sc_[-4] / n))} | {
+            name: unflatten(avg[i * count:(i + 1) * count], params) for i, name in enumerate(moments, 1)}
         if on_epoch is not None:
             on_epoch(epoch, params, {"train_loss": sc_[-2] / n, "train_accuracy": sc_[-3] / n})
     return params
 
 
 def score(df: DataFrame, x_col: str, dim: int, params: list[np.ndarray], keep: list[str],
-          hidden: str = "relu", scale: float = 1.0) -> DataFrame:
+          network=Perceptron(), scale: float = 1.0) -> DataFrame:
     """Logits, arg max (first on ties) and its softmax probability for every row."""
     fields = [f for f in df.schema.fields if f.name in keep]
     schema = T.StructType(fields + [
@@ -143,7 +143,7 @@ def score(df: DataFrame, x_col: str, dim: int, params: list[np.ndarray], keep: l
             if b.num_rows == 0:
                 continue
             x = arrow_matrix(b, x_col, dim) * scale
-            out, _ = mlp_forward(bc.value, x, hidden)
+            out, _ = network.forward(bc.value, x)
             prob = softmax(out)
             pred = out.argmax(axis=1)
             cols = [b.column(k) for k in keep] + [
