@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators import gradient, linear, metrics, proximal, ranking, trees
+from kiln.operators import forests, gradient, linear, metrics, proximal, ranking, trees
+from kiln.operators.estimators import PolynomialModel, PolynomialRegression, cross_validate, r2_by_fold
 from kiln.operators.linalg import arrow_matrix
 from kiln.plans.garment_models import fourier_features, fourier_weights
 from kiln.plans.histories import contract_status_multi_hot
+from kiln.session import job_dir
 from kiln.sources.tables import read_table
+from kiln.sources.writers import write_version
 
 log = logging.getLogger(__name__)
 
@@ -620,3 +623,59 @@ def _fit_multi(shards: DataFrame, spec: linear.LinearSpec, epochs: int, seed: in
     mapped = shards.withColumn("yy", F.transform("y", lambda v: v * 2 - 1))
     return linear.fit_linear(mapped, "x", "yy", 5, spec, epochs, seed, None, 1.0, 1e-4, log) if k else \
         {"w": np.zeros((5, 1)), "b": np.zeros(1)}
+
+
+# ---------------------------------------------------------------- choosing and saving models
+
+def select_payment_model(spark: SparkSession, base_dir: str, degrees: tuple[int, ...] = (1, 2, 3), folds: int = 10,
+                         out_root: str | None = None) -> DataFrame:
+    """Choose the polynomial degree that predicts payments best, refit it on all contracts and predict each.
+
+    Ten contiguous folds in order of contract ids are predicted by models of the others. The
+    degree with the greatest mean R^2 wins, the smallest on ties. The scores and the refitted
+    model are saved; predictions come from the reloaded model.
+    """
+    root = out_root or job_dir(spark, "select_payment_model")
+    rows = ranking.kfold(points(spark, base_dir), ["ID_Contracts"], folds).select("ID_Contracts", "fold", "x", "y").persist()
+    estimator = PolynomialRegression(unit=1000.0)
+    scored = {d: cross_validate(estimator.copy({estimator.degree: d}), rows, folds) for d in degrees}
+    scores = [(d, r["fold"], r["r2"]) for d, held_out in scored.items() for r in r2_by_fold(held_out, "y", "prediction").collect()]
+    write_version(spark.createDataFrame(scores, "degree int, fold int, r2 double"), f"{root}/scores")
+    means = {d: np.mean([r2 for degree, _, r2 in scores if degree == d and r2 is not None] or [0.0]) for d in degrees}
+    best = max(degrees, key=lambda d: (means[d], -d))
+    log.info("select_payment_model: mean R^2 by degree %s, chosen %d", means, best)
+
+    estimator.copy({estimator.degree: best}).fit(rows).write().save(f"{root}/model")
+    model = PolynomialModel.load(f"{root}/model")
+    held_out = scored[best].withColumnRenamed("prediction", "held_out")
+    result = model.transform(held_out).select(
+        "ID_Contracts", "fold", F.col("y").alias("actual"), F.lit(best).alias("degree"), "held_out", F.col("prediction").alias("predicted"))
+    path = write_version(result, f"{root}/predictions")
+    rows.unpersist()
+    return spark.read.parquet(path)
+
+
+FOREST_FEATURES = ["RentedSpace", "LengthDays"]
+
+
+def export_payment_forest(spark: SparkSession, base_dir: str, n_trees: int = 100, max_depth: int = 10, seed: int = 9,
+                          out_root: str | None = None) -> DataFrame:
+    """Extremely randomised trees for payments over all contracts, saved as a table with a row per node.
+
+    The forest is read back from the table, and has to predict every contract as before.
+    """
+    root = out_root or job_dir(spark, "export_payment_forest")
+    rows = _tree_points(spark, base_dir)
+    forest = trees.grow(rows, "f", "y", 2, max_depth, trees=n_trees, mode="random", seed=seed)
+    counts = forests.count_rows(rows, "f", "y", forest, 2)
+    path = write_version(forests.to_nodes(spark, forest, counts, FOREST_FEATURES), f"{root}/nodes")
+    nodes = spark.read.parquet(path)
+    again = forests.from_nodes(nodes, FOREST_FEATURES)
+    before, after = (_forest_scores(rows, f, lambda v: v.mean(axis=1), name) for f, name in ((forest, "before"), (again, "after")))
+    both = rows.join(before, "ID_Contracts").join(after, "ID_Contracts")
+    changed = both.filter(F.col("before") != F.col("after")).count()
+    log.info("export_payment_forest: R^2 %s", metrics.r2(both, "y", "after"))
+    rows.unpersist()
+    if changed:
+        raise AssertionError(f"the saved forest predicts {changed} contracts differently")
+    return nodes

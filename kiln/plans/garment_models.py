@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from kiln.operators import extra_trees, gradient, linalg, linear, proximal, ranking
 from kiln.operators.dense import list_column
+from kiln.operators.estimators import GaussianNaiveBayes
 from kiln.operators.gradient import SUM_SCHEMA, _emit, _sum_cells
 from kiln.operators.linalg import arrow_matrix
 from kiln.plans.garment import _VALID_TEST_SQL, _VALID_TRAIN_SQL
@@ -221,43 +222,11 @@ FROM te JOIN best ON best.image_id = te.image_id AND best.o = 1
 def gaussian_naive_bayes_garment(spark: SparkSession, base_dir: str, smoothing: float = 1e-9) -> DataFrame:
     """Class priors and per-class pixel means and population variances; highest log posterior wins.
 
-    Per-class statistics are one aggregate over (class, position); every
-    variance is increased by ``smoothing`` times the largest pixel variance.
-    Scoring is a (rows x 784) by (784 x 10) computation per Arrow batch.
+    Every variance is increased by ``smoothing`` times the largest pixel variance.
     """
     train, test = _data(spark, base_dir)
-    pos = train.select("label", F.posexplode("pixels").alias("pos", "x"))
-    per = pos.groupBy("label", "pos").agg(F.avg(F.col("x").cast("double")).alias("mu"),
-                                          F.var_pop(F.col("x").cast("double")).alias("var")).toArrow()
-    overall = pos.groupBy("pos").agg(F.var_pop(F.col("x").cast("double")).alias("v")).agg(F.max("v")).collect()[0][0]
-    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
-    total = sum(counts.values())
-    classes = sorted(counts)
-    mu = np.zeros((len(classes), PIXELS))
-    var = np.zeros((len(classes), PIXELS))
-    index = {c: i for i, c in enumerate(classes)}
-    for lab, p, m, v in zip(*(per.column(k).to_pylist() for k in ("label", "pos", "mu", "var"))):
-        mu[index[lab], p] = m
-        var[index[lab], p] = v
-    var = var + smoothing * (overall or 0.0)
-    prior = np.log(np.array([counts[c] / total for c in classes]))
-    bc = spark.sparkContext.broadcast((mu, var, prior, np.array(classes)))
-    schema = T.StructType([T.StructField("image_id", T.LongType()), T.StructField("label", T.IntegerType()),
-                           T.StructField("predicted", T.IntegerType())])
-
-    def run(batches):
-        for bt in batches:
-            if bt.num_rows == 0:
-                continue
-            m, v, pr, cl = bc.value
-            x = arrow_matrix(bt, "pixels", PIXELS)
-            ll = (-0.5 * np.log(2 * np.pi * v).sum(axis=1)[None, :]
-                  - 0.5 * ((x * x) @ (1 / v).T - 2 * x @ (m / v).T + ((m * m) / v).sum(axis=1)[None, :]))
-            s = ll + pr[None, :]
-            yield pa.RecordBatch.from_arrays([bt.column("image_id"), bt.column("label"),
-                                              pa.array(cl[s.argmax(axis=1)].astype(np.int32))],
-                                             names=["image_id", "label", "predicted"])
-    return test.mapInArrow(run, schema)
+    bayes = GaussianNaiveBayes(CLASSES, PIXELS, smoothing, "pixels", "label", "predicted")
+    return bayes.fit(train).transform(test).select("image_id", "label", "predicted")
 
 
 # ---------------------------------------------------------------- k-means
