@@ -33,13 +33,21 @@ APART = {
     "nav", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title", "video"}
 ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "menubar",
          "navigation", "search", "toolbar"}
-#: Words of class and id names that mark menus, notices, adverts, comments and the like.
+#: Class and id names of menus, notices, adverts, comments and the like. Other words may only say where one stands
+#: or what kind of box it is, so "post-share-buttons" is meant and "share-price" isn't.
 ASIDES = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|"
-    r"modal|nav\w*|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|sign-?up|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?:$|[-_\s])", re.IGNORECASE)
+    r"(?:^|\s)(?:(?:article|blog|entry|footer|global|header|left|main|page|post|primary|right|secondary|site|sticky|top)[-_])*"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|login|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|sign-?up|social|sponsor\w*|"
+    r"subscribe|toolbar|widget)"
+    r"(?:[-_](?:area|articles?|bar|block|box|buttons?|container|content|form|icons?|inner|items?|links?|list|menu|module|"
+    r"notice|overlay|panel|posts?|section|stories|thread|widget|wrap|wrapper|\d+))*(?:$|\s)", re.IGNORECASE)
 #: Names of discussions, which can be longer than the article but never hold it.
 DISCUSSIONS = re.compile(r"(?:^|\s)(?:comments?|comments?-(?:area|list|section)|disqus_thread|respond)(?:$|\s)", re.IGNORECASE)
+#: Elements that a name can mark. Headings, paragraphs, sections and other parts of a text are often named by what they say.
+BOXES = {"center", "div", "dl", "form", "ol", "span", "table", "ul"}
+#: What readers' comments have in them, but a section about comments doesn't.
+REPLIES = {"article", "form", "textarea", "time"}
 #: Open elements that a start tag ends, where their end tags may be left out.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -49,10 +57,11 @@ SCOPES = {"table", "ul", "ol", "dl", "div", "article", "section", "main", "block
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "apart", "marked", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "apart", "marked", "doubtful", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: Node | None, apart: bool = False, marked: bool = False):
         self.tag, self.parent, self.apart, self.marked = tag, parent, apart, marked
+        self.doubtful = False
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
@@ -82,14 +91,16 @@ class TreeBuilder(HTMLParser):
         names = dict(attrs)
         role, labels = (names.get("role") or "").lower(), [names.get(name) or "" for name in ("class", "id")]
         whole = tag in ("body", "article", "main")
-        apart = tag in APART or role in ROLES or not whole and any(map(DISCUSSIONS.search, labels))
-        marked = not whole and (tag == "form" or role == "form" or any(map(ASIDES.search, labels)))
+        discussion = any(map(DISCUSSIONS.search, labels))
+        apart = tag in APART or role in ROLES or tag in BOXES and discussion
+        marked = not whole and (tag == "form" or role == "form" or tag in BOXES and any(map(ASIDES.search, labels)))
         if tag == "header":  # the header of an article holds its title
             above = self.at
             while above and above.tag not in ("article", "main"):
                 above = above.parent
             apart = apart or above is None
         node = Node(tag, self.at, apart, marked)
+        node.doubtful = tag == "section" and discussion
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -120,8 +131,14 @@ def settle_marks(nodes: list[Node]) -> None:
     """Set marked elements apart, unless one holds most of the page's plain text.
 
     A name such as "no-sidebar" or a form can belong to the container of the whole page,
-    but not where an article or main element with text stands beside it.
+    but not where an article or main element with text stands beside it. A section named
+    after comments is only set apart if it holds replies or a form for them.
     """
+    if any(node.doubtful for node in nodes):
+        for node in nodes:
+            if node.tag in REPLIES:
+                for above in ancestors(node.parent):
+                    above.apart = above.apart or above.doubtful
     if not any(node.marked for node in nodes):
         return
     hidden: set[int] = set()
@@ -245,8 +262,11 @@ def main_text(html: str) -> str:
 def extract_text(pages: DataFrame) -> DataFrame:
     """Replace ``html`` by the page's main ``text``; all other columns are kept.
 
-    A null or empty page has an empty text, and so has one without an article.
+    A null or empty page has an empty text, and so has one without an article. A ``text`` that
+    the table has already is replaced.
     """
+    pages = pages.drop("text")
+
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.schema.get_field_index("html")

@@ -105,6 +105,20 @@ def test_names_and_forms_around_the_article(start, end):
     assert page_text.main_text(page) == f"Title\n\n{text.strip()}"
 
 
+@pytest.mark.parametrize("part", [
+    '<h2 id="social-media">Kept part</h2>', '<section id="related-work"><h2>Kept part</h2></section>',
+    '<p class="share-price">Kept part</p>', '<div class="share-price">Kept part</div>', '<p class="notice">Kept part</p>',
+    '<section id="comments"><h2>Kept part</h2></section>'])
+def test_parts_of_an_article_stay_whatever_their_name(part):
+    """Made-up parts named by what they say, between an advert, share buttons and replies that go."""
+    text = "A paragraph of the article that is long enough. " * 5
+    gone = ('<div class="ad-box">Buy now!</div><ul class="post-share-buttons"><li>Send</ul>'
+            '<section class="comments"><article>First!</article></section>')
+    for whole in ("<article>%s</article>", "<div>%s</div>"):
+        page = whole % f"<h1>Title</h1><p>{text}</p>{part}{gone}<p>{text}</p>"
+        assert page_text.main_text(page) == f"Title\n\n{text.strip()}\n\nKept part\n\n{text.strip()}"
+
+
 def test_long_advert_beside_a_short_article():
     assert page_text.main_text(f'<div class="ad">{"Buy this! " * 9}</div><article><p>Short news.</p></article>') == "Short news."
 
