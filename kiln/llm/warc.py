@@ -26,6 +26,8 @@ FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 28
 LEVEL = 3
 #: Smaller payloads are stored again rather than referred to.
+#: Records read by one task, in bytes before compression.
+TASK_BYTES = 16 << 20
 LEAST_REVISIT = 100
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 #: Numbers that mark a skippable frame and a seek table in the seekable Zstandard format.
@@ -180,7 +182,9 @@ def read_archives(index: DataFrame, root: str) -> DataFrame:
                     pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.binary()))],
                     ["page_id", "record_type", "refers_to", "payload_digest", "payload"])
 
-    frames = index.select("bundle", "frame").distinct().repartition("bundle").sortWithinPartitions("bundle", "frame")
+    written = index.agg(F.sum("length")).first()[0] or 0
+    frames = (index.select("bundle", "frame").distinct().repartition(1 + written // TASK_BYTES, "bundle")
+              .sortWithinPartitions("bundle", "frame"))
     return frames.mapInArrow(read, READ)
 
 
