@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.functions.dates import month_end, month_index
 from kiln.plans.reports import distinct_payments
 from kiln.sources.tables import read_table
 
@@ -174,3 +175,81 @@ def server_peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return servers.join(peaks, F.col("ID_Server") == F.col("Server_ID"), "left").select(
         "ID_Server", F.col("peak.load").alias("PeakSpace"), F.col("peak.day").alias("PeakDate"),
         F.col("peak.running").alias("Contracts"))
+
+
+# ---------------------------------------------------------------- customer retention
+
+RENTER_RETENTION_SQL = """
+WITH r AS (SELECT 'Individual' AS RenterType, ID_RenterIndividual AS Renter_ID FROM renterindividual
+           UNION ALL SELECT 'Legal', ID_RenterLegal FROM renterlegal),
+c AS (SELECT RenterType, Renter_ID, StartDate, COALESCE(EndDate, DATE '9999-12-31') AS EndDate
+      FROM contracts JOIN r USING (RenterType, Renter_ID) WHERE EndDate IS NULL OR EndDate >= StartDate),
+came AS (SELECT RenterType, Renter_ID, date_trunc('month', MIN(StartDate)) AS Cohort FROM c GROUP BY 1, 2),
+sizes AS (SELECT Cohort, COUNT(*) AS Renters FROM came GROUP BY 1),
+months AS (SELECT CAST(unnest(generate_series(MIN(Cohort), (SELECT date_trunc('month', MAX(StartDate)) FROM c), INTERVAL 1 MONTH)) AS DATE) AS M FROM sizes),
+running AS (SELECT Cohort, M, COUNT(DISTINCT (c.RenterType, c.Renter_ID)) AS Active
+            FROM c JOIN came USING (RenterType, Renter_ID) JOIN months ON last_day(M) BETWEEN StartDate AND EndDate GROUP BY 1, 2)
+SELECT CAST(year(Cohort) AS INT) AS CohortYear, CAST(month(Cohort) AS INT) AS CohortMonth, CAST(year(M) AS INT) AS Year,
+       CAST(month(M) AS INT) AS Month, Renters, COALESCE(Active, 0) AS Active
+FROM sizes JOIN months ON M >= Cohort LEFT JOIN running USING (Cohort, M)
+"""
+
+
+def renter_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the renters who came in each month, how many had a running contract at each later month end.
+
+    A renter comes with their first contract. The months in which any of a renter's
+    contracts runs are cut into spans that don't overlap, so only the starts and ends of
+    spans are summed per cohort, and no contract is expanded to months.
+    """
+    key = ["RenterType", "Renter_ID"]
+    renters = (read_table(spark, base_dir, "renterindividual").select(F.lit("Individual").alias(key[0]), F.col("ID_RenterIndividual").alias(key[1]))
+               .unionByName(read_table(spark, base_dir, "renterlegal").select(F.lit("Legal").alias(key[0]), F.col("ID_RenterLegal").alias(key[1]))))
+    contracts = (read_table(spark, base_dir, "contracts").filter("EndDate IS NULL OR EndDate >= StartDate").join(renters, key, "left_semi"))
+    latest = F.lit(contracts.agg(F.max(month_index(F.col("StartDate")))).first()[0]).cast("int")
+    # The last month whose last day is still in the contract; the day after the end tells.
+    until = F.coalesce(month_index(F.date_add("EndDate", 1)) - 1, latest)
+    spans = (contracts.groupBy(*key, month_index(F.col("StartDate")).alias("first")).agg(F.max(F.least(until, latest)).alias("last")))
+    own = Window.partitionBy(*key)
+    covered = F.max("last").over(own.orderBy("first").rowsBetween(Window.unboundedPreceding, -1))
+    parts = (spans.withColumn("cohort", F.min("first").over(own))
+             .withColumn("from", F.greatest("first", F.coalesce(covered + 1, F.col("first"))))
+             .withColumn("new", F.col("first") == F.col("cohort")))
+
+    sizes = parts.groupBy("cohort").agg(F.count_if("new").alias("Renters"))
+    edges = F.explode(F.array(F.struct(F.col("from").alias("m"), F.lit(1).alias("change")),
+                              F.struct((F.col("last") + 1).alias("m"), F.lit(-1).alias("change"))))
+    changes = parts.filter("last >= `from`").select("cohort", edges.alias("e")).groupBy("cohort", "e.m").agg(F.sum("e.change").alias("change"))
+    grid = sizes.withColumn("m", F.explode(F.sequence(F.col("cohort"), latest)))
+    running = F.sum(F.coalesce("change", F.lit(0))).over(Window.partitionBy("cohort").orderBy("m"))
+
+    def year_month(column, prefix=""):
+        day = month_end(F.col(column))
+        return F.year(day).alias(f"{prefix}Year"), F.month(day).alias(f"{prefix}Month")
+
+    return grid.join(changes, ["cohort", "m"], "left").select(
+        *year_month("cohort", "Cohort"), *year_month("m"), "Renters", running.alias("Active"))
+
+
+# ---------------------------------------------------------------- payments that don't fit
+
+UNUSUAL_PAYMENTS_SQL = """
+WITH p AS (SELECT DISTINCT ID_Payment, Contract_ID, PaymentDate, PaymentAmount FROM payments
+           WHERE Contract_ID IS NOT NULL AND PaymentAmount > 0),
+u AS (SELECT Contract_ID, quantile_disc(PaymentAmount, 0.5) AS UsualAmount FROM p GROUP BY 1)
+SELECT p.*, UsualAmount FROM p JOIN u USING (Contract_ID) WHERE 2 * PaymentAmount < UsualAmount OR PaymentAmount > 2 * UsualAmount
+"""
+
+
+def unusual_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments of less than half or more than twice the amount usually paid on their contract.
+
+    The usual amount is the lower median of the contract's positive payments. Tasks count
+    amounts before they are shuffled, so a contract with very many payments moves few rows.
+    """
+    payments = distinct_payments(read_table(spark, base_dir, "payments").select(
+        "ID_Payment", "Contract_ID", "PaymentDate", "PaymentAmount").filter("Contract_ID IS NOT NULL AND PaymentAmount > 0"))
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY PaymentAmount)").cast("decimal(18,2)")
+    usual = payments.groupBy("Contract_ID").agg(median.alias("UsualAmount"))
+    return payments.join(usual, "Contract_ID").filter("2 * PaymentAmount < UsualAmount OR PaymentAmount > 2 * UsualAmount").select(
+        "ID_Payment", "Contract_ID", "PaymentDate", "PaymentAmount", "UsualAmount")

@@ -12,7 +12,7 @@ from kiln.sources.tables import RENTAL_SCHEMAS
 from .helpers import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", ["RENTER_ACCOUNTS", "REVENUE_AS_REPORTED", "SERVER_PEAK_LOAD"])
+@pytest.mark.parametrize("name", ["RENTER_ACCOUNTS", "REVENUE_AS_REPORTED", "SERVER_PEAK_LOAD", "RENTER_RETENTION", "UNUSUAL_PAYMENTS"])
 @pytest.mark.parametrize("where", ["tiny", "odd"])
 def test_ledgers_match_sql(spark, request, name, where):
     base = request.getfixturevalue(where)
