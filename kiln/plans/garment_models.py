@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators import extra_trees, gradient, linalg, linear, proximal, ranking
+from kiln.operators import extra_trees, gradient, linalg, linear, newton, proximal, ranking
 from kiln.operators.dense import list_column
 from kiln.operators.estimators import GaussianNaiveBayes
 from kiln.operators.gradient import SUM_SCHEMA, _emit, _sum_cells
@@ -126,23 +126,20 @@ def nu_svc_garment(spark: SparkSession, base_dir: str, nu: float = 0.7, max_step
     return scored.select("image_id", "label", pair_votes("scores", pairs, LABELS).cast("int").alias("predicted"))
 
 
-def sparse_linear_svc_garment(spark: SparkSession, base_dir: str, c: float = 1.0, max_steps: int = 100) -> DataFrame:
-    """L1-penalised squared hinge, one-vs-rest, C = 1; non-zero weights per class are reported.
-
-    The log says whether ``max_steps`` passes over the rows were enough to converge.
-    """
+def sparse_linear_svc_garment(spark: SparkSession, base_dir: str, c: float = 1.0, tol: float = 1e-3) -> DataFrame:
+    """L1-penalised squared hinge, one-vs-rest, C = 1; non-zero weights per class are reported."""
     train, test = _data(spark, base_dir)
     train = gradient.shard(train, "image_id")
     try:
-        fit = proximal.fit_proximal(train, "pixels", "label", PIXELS, "squared_hinge", l1=1.0 / (c * max(1, train.count())),
-                                    classes=LABELS, scale=SCALE, tol=5e-3, max_steps=max_steps)
+        fit = newton.fit_sparse_margins(train, "pixels", "label", PIXELS, LABELS, 1.0 / (c * max(1, train.count())), SCALE, tol)
     finally:
         train.unpersist()
+    if not fit["converged"]:
+        raise RuntimeError(f"the sparse linear SVM has not converged after {fit['rounds']} rounds")
     nonzero = (fit["w"] != 0).sum(axis=0)
     report = spark.createDataFrame([(c_, int(nonzero[c_])) for c_ in LABELS], "class int, nonzero_weights bigint")
     write_version(report, f"{job_dir(spark, 'sparse_linear_svc_garment')}/nonzero_weights")
-    log.info("sparse linear SVM: %d steps, converged %s, non-zero weights per class %s", fit["steps"], fit["converged"],
-             nonzero.tolist())
+    log.info("sparse linear SVM: %d rounds, non-zero weights per class %s", fit["rounds"], nonzero.tolist())
     return _predict_ovr(test, fit, "pixels", PIXELS, SCALE).select("image_id", "label", "predicted")
 
 

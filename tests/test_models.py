@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.operators import linear, proximal, trees
+from kiln.operators import linear, newton, proximal, trees
 from kiln.plans import contract_models
 from kiln.plans.contract_models import elliptic_envelope, isolation_forest, polynomial_features, polynomial_fit
 
@@ -79,6 +79,24 @@ def test_sparse_fit_is_the_same_for_any_partitioning(spark):
     assert fits[0]["w"][2, 0] == 0 and fits[0]["w"][3, 0] == 0 and fits[0]["w"][0, 0] > 0.1
 
 
+def test_sparse_margins_reach_the_minimum(spark):
+    """Checked by the slopes of the objective, on data whose features depend on each other."""
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 12)) @ rng.normal(size=(12, 12))
+    x[:, 5] = 0
+    y = (x[:, 0] + 0.5 * x[:, 1] + rng.normal(size=300) > 0).astype(int) + (x[:, 2] > 3)
+    df = spark.createDataFrame([(a.tolist(), int(b)) for a, b in zip(x, y)], "x array<double>, y int").repartition(3)
+    fit = newton.fit_sparse_margins(df, "x", "y", 12, [0, 1, 2], 0.05, tol=1e-4)
+    assert fit["converged"] and (fit["w"][5] == 0).all() and 0 < (fit["w"] != 0).sum() < 33
+    for c in range(3):
+        side, w = np.where(y == c, 1.0, -1.0), fit["w"][:, c]
+        short = np.maximum(1 - side * (x @ w + fit["b"][c]), 0)
+        slopes = -2 * x.T @ (side * short) / 300
+        assert abs((side * short).sum()) < 1e-2
+        assert slopes[w != 0] == pytest.approx(-0.05 * np.sign(w[w != 0]), abs=1e-3)
+        assert (np.abs(slopes[w == 0]) <= 0.05 + 1e-3).all()
+
+
 def test_tree_fixture(spark):
     df = spark.createDataFrame([([1.0, 1.0], 0.1), ([5.0, 5.0], 1.5)], "f array<double>, y double")
     edges = [np.array([1.0, 5.0]), np.array([1.0, 5.0])]
