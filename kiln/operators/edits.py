@@ -5,10 +5,8 @@ caller writes it as a new version; the input is never overwritten.
 
 Values arrive as text and are cast strictly: a value that does not parse as
 the column's type is an error (for parameters) or a quarantined row (for batch
-rows), never a silent null. Id lists given as parameters pass through the
-driver anyway, so the frame built from them is small by construction and is
-broadcast to the join; batches of rows are ordinary DataFrames and join by
-shuffle when large.
+rows), never a silent null. Spark chooses how id lists and batches of rows are joined,
+by their size.
 """
 
 from __future__ import annotations
@@ -97,7 +95,7 @@ def update_rows(df: DataFrame, key: str, ids: str | list, values: dict[str, str]
             raise EditError("the key column cannot be updated")
         typed[column] = cast_text(text, types[column], column)
     hits = _ids_frame(df.sparkSession, key, types[key], id_list).withColumn("__hit", F.lit(True))
-    joined = df.join(F.broadcast(hits), key, "left")
+    joined = df.join(hits, key, "left")
     cols = []
     for f in df.schema.fields:
         if f.name in typed:
@@ -109,11 +107,11 @@ def update_rows(df: DataFrame, key: str, ids: str | list, values: dict[str, str]
 
 
 def delete_rows(df: DataFrame, key: str, ids: str | list) -> DataFrame:
-    """Remove the listed rows (anti join against the broadcast id list)."""
+    """Remove the listed rows (anti join against the id list)."""
     id_list = parse_id_list(ids)
     types = {f.name: f.dataType for f in df.schema.fields}
     gone = _ids_frame(df.sparkSession, key, types[key], id_list)
-    return df.join(F.broadcast(gone), key, "left_anti").select(*df.columns)
+    return df.join(gone, key, "left_anti").select(*df.columns)
 
 
 # ------------------------------------------------------------------ batches of text rows

@@ -398,7 +398,7 @@ def _stump_predict(x: np.ndarray, stumps: list[tuple]) -> np.ndarray:
     return votes
 
 
-def adaboost_classifier_garment(spark: SparkSession, base_dir: str, rounds: int = 100, bins: int = 64) -> DataFrame:
+def adaboost_classifier_garment(spark: SparkSession, base_dir: str, rounds: int = 100, bins: int = 256) -> DataFrame:
     """SAMME boosting of decision stumps for 100 rounds on raw pixels.
 
     Each round is one Spark job: every task weights its rows by the stumps so
