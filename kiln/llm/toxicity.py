@@ -1,11 +1,13 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the exact TF-IDF cosine of their word stems. Only stems
-that go with the label in the examples take part, so that chance words don't
-drown them. The examples lie in an inverted index whose posting lists are cut
-into blocks with their highest weight; blocks that can't hold a nearer example
-are skipped. The neighbours vote with their similarity, and are returned as the
-evidence for a score.
+Texts are compared by the exact TF-IDF cosine of all their words. A word counts
+in full if it goes with the label in the examples, or if its beginning does,
+which then stands for all words that share it. All others count with a small
+weight, so that chance words don't drown the telling ones, while a text that
+repeats an example still finds it. The examples lie in an inverted index that is cut into blocks with their
+highest weights; blocks that can't hold a nearer example are skipped. The
+neighbours vote with their similarity, and are returned as the evidence for a
+score.
 """
 
 from __future__ import annotations
@@ -19,23 +21,35 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.llm.bpe import slices
 from kiln.llm.corpus import body, read_corpus, saved
 
 STEM_LETTERS = 5
 #: Labelled documents that serve as examples, picked by the hash of their id.
 MAX_EXAMPLES = 20_000
-MAX_STEMS = 2_000
-#: A stem takes part if it changes the share of toxic documents by this factor ...
+#: Words and beginnings that count in full, at most; the least telling ones beyond count as other words do.
+MAX_TELLING = 20_000
+#: A word or beginning is telling if it changes the share of toxic documents by this factor, ...
 LEAST_LIFT = 3.0
-#: ... and by chance would do so in fewer than one of a million cases (chi squared, one degree).
-LEAST_CHI2 = 24.0
+#: ... by chance would do so in fewer than one of a million cases (likelihood ratio, one degree of freedom) ...
+LEAST_RATIO = 24.0
+#: ... and this share of the examples with it have the same label.
+LEAST_AGREEMENT = 0.8
+#: Weight of a word that isn't telling, against one that is.
+PLAIN_WEIGHT = 0.01
+#: Neighbours that vote; those as near as the last one vote too.
 NEIGHBOURS = 15
-#: Weight of the share of toxic examples without any stem, in votes.
+#: Weight of the share of toxic examples, in votes.
 PRIOR_VOTES = 0.5
 REJECT_FROM = 0.7
-BLOCK = 64
+BLOCK = 256
+#: Words in at least this share of the examples are kept as a table, as their lists would name most examples.
+COMMON_SHARE = 0.05
+#: Similarities closer than this are equal.
+SAME = 1e-9
+QUERIES_AT_ONCE = 64
 
-SCORED = "score:double,evidence:array<struct<doc_id:bigint,similarity:double,toxic:int>>"
+SCORED = "score:double,evidence:array<struct<doc_id:bigint,similarity:double,toxic:double>>"
 
 
 def is_held_out(doc_id: Column | str) -> Column:
@@ -43,160 +57,251 @@ def is_held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id) % 3 == 1, F.lit(False))
 
 
+class Vectors(NamedTuple):
+    """Sparse unit vectors: the entries of vector ``i`` are ``begins[i]`` to ``begins[i + 1]``."""
+
+    begins: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+
 class BlockMaxIndex:
     """Exact nearest neighbours by cosine over sparse unit vectors.
 
-    Each stem has a posting list of (example, weight), cut where a block of
-    ``BLOCK`` examples ends; ``highest`` holds the largest weight per stem and block.
+    Rare terms have posting lists of (example, weight). Common ones are columns of
+    a table, with the largest weight per term and block of ``BLOCK`` examples.
+    Examples are ordered by their sides of the table's main axes, so that those
+    with the same common words (texts of one language) share blocks.
     """
 
-    def __init__(self, vectors: list[dict[int, float]], stems: int):
-        self.blocks = -(-len(vectors) // BLOCK)
-        entries = sorted((stem, row, w) for row, v in enumerate(vectors) for stem, w in v.items())
-        self.rows = np.array([e[1] for e in entries], dtype=np.int64)
-        self.weights = np.array([e[2] for e in entries])
-        place = np.array([e[0] for e in entries], dtype=np.int64) * self.blocks + self.rows // BLOCK
-        self.cuts = np.searchsorted(place, np.arange(stems * self.blocks + 1))
-        self.highest = np.zeros(stems * self.blocks)
-        np.maximum.at(self.highest, place, self.weights)
-        self.highest = self.highest.reshape(stems, self.blocks)
-
-    def nearest(self, query: dict[int, float], count: int) -> list[tuple[float, int]]:
-        """The ``count`` nearest examples with a similarity above 0: similarity and position.
-
-        Of equally near examples, those in earlier positions come first.
+    def __init__(self, examples: Vectors, terms: int):
+        self.size = len(examples.begins) - 1
+        rows = np.repeat(np.arange(self.size), np.diff(examples.begins))
+        common = np.bincount(examples.terms, minlength=terms) >= max(1.0, COMMON_SHARE * self.size)
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        tabled = common[examples.terms]
+        table = np.zeros((self.size, int(common.sum())))
+        table[rows[tabled], self.column[examples.terms[tabled]]] = examples.weights[tabled]
+        sides = table @ np.linalg.eigh(table.T @ table)[1][:, :-6:-1]
+        self.order = np.lexsort([np.arange(self.size), *(sides > 0).T])
+        self.table = table[self.order]
+        self.starts = np.arange(0, self.size, BLOCK)
+        self.highest = np.array([self.table[s:s + BLOCK].max(axis=0) for s in self.starts]).reshape(len(self.starts), table.shape[1])
+
+        place = np.empty(self.size, dtype=np.int32)
+        place[self.order] = np.arange(self.size)
+        listed = np.flatnonzero(~tabled)
+        listed = listed[np.argsort(examples.terms[listed], kind="stable")]
+        self.rows, self.weights = place[rows[listed]], examples.weights[listed]
+        self.cuts = np.searchsorted(examples.terms[listed], np.arange(terms + 1))
+
+    def _from_lists(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Similarity to every example by rare terms alone."""
+        begins, counts = self.cuts[terms], self.cuts[terms + 1] - self.cuts[terms]
+        at = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        return np.bincount(self.rows[at], np.repeat(weights, counts) * self.weights[at], self.size)
+
+    def nearest(self, queries: Vectors, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, similarities and positions of the ``count`` nearest examples, nearest first.
+
+        Those as near as the last one are returned too; examples without a common term never.
         """
-        bounds = sum(w * self.highest[stem] for stem, w in query.items()) + 1e-12
-        best: list[tuple[float, int]] = []
-        for block in np.lexsort((np.arange(self.blocks), -bounds)).tolist():
-            # A block with an equal bound can still hold an equally near, earlier example.
-            if bounds[block] <= 1e-12 or len(best) == count and bounds[block] < -best[-1][0]:
-                break
-            found = np.zeros(BLOCK)
-            for stem, w in query.items():
-                at = stem * self.blocks + block
-                part = slice(self.cuts[at], self.cuts[at + 1])
-                found[self.rows[part] - block * BLOCK] += w * self.weights[part]
-            hits = np.flatnonzero(found)
-            best = sorted(best + [(-round(s, 12), block * BLOCK + i) for s, i in zip(found[hits].tolist(), hits.tolist())])[:count]
-        return [(-s, i) for s, i in best]
+        for first in range(0, len(queries.begins) - 1, QUERIES_AT_ONCE):
+            begins = queries.begins[first:first + QUERIES_AT_ONCE + 1]
+            if not self.size:
+                yield from [(np.empty(0), np.empty(0, dtype=np.int64))] * (len(begins) - 1)
+                continue
+            found, tabled = np.empty((len(begins) - 1, self.size)), np.zeros((len(begins) - 1, self.table.shape[1]))
+            for i, (a, b) in enumerate(zip(begins, begins[1:])):
+                columns = self.column[queries.terms[a:b]]
+                tabled[i, columns[columns >= 0]] = queries.weights[a:b][columns >= 0]
+                found[i] = self._from_lists(queries.terms[a:b][columns < 0], queries.weights[a:b][columns < 0])
+            bounds = np.maximum.reduceat(found, self.starts, axis=1) + tabled @ self.highest.T
+
+            # The most promising block of each query tells how near an example of another block has to be.
+            best, least = bounds.argmax(axis=1), np.full(len(found), SAME)
+            for own in (True, False):
+                for block, start in enumerate(self.starts):
+                    asked = np.flatnonzero((best == block) if own else (best != block) & (bounds[:, block] >= least - SAME))
+                    part = slice(start, start + BLOCK)
+                    if len(asked):
+                        found[asked, part] += tabled[asked] @ self.table[part].T
+                    if own and len(asked) and found[:, part].shape[1] >= count:
+                        least[asked] = np.maximum(SAME, np.partition(found[asked, part], -count, axis=1)[:, -count])
+            for similar, enough in zip(found, least):
+                hits = np.flatnonzero(similar >= enough - SAME / 2)
+                values = similar[hits]
+                if len(hits) > count:
+                    near = values >= np.partition(values, -count)[-count] - SAME
+                    hits, values = hits[near], values[near]
+                ranked = np.lexsort((self.order[hits], -values))
+                yield values[ranked], self.order[hits[ranked]]
+
+
+class Terms(NamedTuple):
+    """What texts are compared by: telling beginnings, then all other words of the examples."""
+
+    telling: pa.Array
+    words: pa.Array
+
+    def __len__(self) -> int:
+        return len(self.telling) + len(self.words)
+
+
+def count_terms(texts: pa.Array, known: Terms) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, term and count of every term in each text; words that no example has get numbers from ``len(known)`` on."""
+    split = pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL]+")
+    spelled = split.flatten().dictionary_encode()
+    names = spelled.dictionary
+    numbers = pc.coalesce(
+        pc.index_in(pc.utf8_slice_codeunits(names, 0, STEM_LETTERS), value_set=known.telling),
+        pc.add(pc.index_in(names, value_set=known.words), len(known.telling)),
+        pa.array(np.arange(len(known), len(known) + len(names)), pa.int64())).to_numpy(zero_copy_only=False).astype(np.int64)
+    used = pc.not_equal(names, "").to_numpy(zero_copy_only=False)
+    at, span = spelled.indices.to_numpy(), len(known) + len(names) + 1
+    keys = (np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy()) * span + numbers[at])[used[at]]
+    keys, counts = np.unique(keys, return_counts=True)
+    return keys // span, keys % span, counts
+
+
+def vectors(texts: pa.Array, known: Terms, factors: np.ndarray) -> Vectors:
+    """Unit TF-IDF vectors of the texts.
+
+    ``factors`` has the weight of every term and, last, that of words outside the examples. Those
+    can't make an example nearer, so they only count for the length of a vector.
+    """
+    rows, terms, counts = count_terms(texts, known)
+    weights = (1 + np.log(counts)) * factors[np.minimum(terms, len(known))]
+    lengths = np.sqrt(np.bincount(rows, weights ** 2, len(texts)))
+    own = terms < len(known)
+    return Vectors(np.searchsorted(rows[own], np.arange(len(texts) + 1)), terms[own], (weights / lengths[rows])[own])
 
 
 class Model(NamedTuple):
-    stems: list[str]
-    idf: np.ndarray
+    known: Terms
+    factors: np.ndarray
     index: BlockMaxIndex
-    ids: list[int]
-    toxic: list[int]
+    ids: np.ndarray
+    toxic: np.ndarray
     base: float
 
 
-def stem_counts(texts: pa.Array, stems: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, stem number and count of every known stem in each text."""
-    words = pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL]+")
-    ends = np.cumsum(words.value_lengths().to_numpy(), dtype=np.int64)
-    known = pc.index_in(pc.utf8_slice_codeunits(words.flatten(), 0, STEM_LETTERS), value_set=pa.array(stems, pa.string()))
-    at = np.flatnonzero(pc.is_valid(known).to_numpy(zero_copy_only=False))
-    keys = np.searchsorted(ends, at, "right") * len(stems) + known.take(pa.array(at)).to_numpy(zero_copy_only=False).astype(np.int64)
-    keys, counts = np.unique(keys, return_counts=True)
-    return keys // max(1, len(stems)), keys % max(1, len(stems)), counts
-
-
-def vectors(texts: pa.Array, stems: list[str], idf: np.ndarray) -> list[dict[int, float]]:
-    """Unit TF-IDF vectors of the texts, empty for texts without known stems."""
-    out: list[dict[int, float]] = [{} for _ in range(len(texts))]
-    rows, numbers, counts = stem_counts(texts, stems)
-    for row, stem, weight in zip(rows.tolist(), numbers.tolist(), ((1 + np.log(counts)) * idf[numbers]).tolist()):
-        out[row][stem] = weight
-    for v in out:
-        norm = sum(w * w for w in v.values()) ** 0.5
-        v.update({stem: w / norm for stem, w in v.items()})
-    return out
-
-
-def pick_stems(examples: DataFrame) -> list[str]:
-    """Stems that go with the label, from ``text`` and ``toxic`` of the examples."""
-    stems = F.array_distinct(F.transform(
-        F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.substring(w, 1, STEM_LETTERS)))
+def pick_telling(examples: DataFrame) -> tuple[pa.Array, pa.Array]:
+    """Beginnings and longer words that go with the label, from ``text`` and ``toxic`` of the examples."""
+    words = F.split(F.lower("text"), r"[^\p{L}]+")
+    stems = F.array_union(F.transform(words, lambda w: F.substring(w, 1, STEM_LETTERS)),
+                          F.filter(words, lambda w: F.length(w) > STEM_LETTERS))
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     counts = examples.select("toxic", F.explode(stems).alias("stem")).filter("stem != ''").groupBy("stem").agg(
         F.count("*").alias("n"), F.sum("toxic").alias("t"))
     expected = F.col("n") * F.lit(toxic / max(1, total))
-    chi2 = (F.col("t") - expected) ** 2 / expected * F.lit(total / max(1, total - toxic)) / (1 - F.col("n") / (total + 1))
+
+    def gain(seen: Column, likely: Column) -> Column:
+        return F.coalesce(seen * F.ln(F.try_divide(seen, likely)), F.lit(0.0))
+
+    # The likelihood ratio also holds for beginnings in few examples, unlike Pearson's chi squared.
+    ratio = 2 * (gain(F.col("t"), expected) + gain(F.col("n") - F.col("t"), F.col("n") - expected))
     lift = (F.col("t") + 0.5) / (expected + 0.5)
-    chosen = counts.withColumn("chi2", F.coalesce(chi2, F.lit(0.0))).filter(
-        (F.col("chi2") >= LEAST_CHI2) & ((lift >= LEAST_LIFT) | (lift <= 1 / LEAST_LIFT)))
-    return [r["stem"] for r in chosen.orderBy(F.desc("chi2"), "stem").limit(MAX_STEMS).collect()] or [""]
+    chosen = counts.withColumn("ratio", ratio).filter(
+        (F.col("ratio") >= LEAST_RATIO) & (F.greatest("t", F.col("n") - F.col("t")) >= LEAST_AGREEMENT * F.col("n"))
+        & ((lift >= LEAST_LIFT) | (lift <= 1 / LEAST_LIFT)))
+    picked = [r["stem"] for r in chosen.orderBy(F.desc("ratio"), "stem").limit(MAX_TELLING).collect()]
+    return (pa.array([w for w in picked if len(w) <= STEM_LETTERS], pa.string()),
+            pa.array([w for w in picked if len(w) > STEM_LETTERS], pa.string()))
+
+
+def example_words(examples: DataFrame, telling: pa.Array) -> pa.Array:
+    """All words of the examples but those that count by a telling beginning."""
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, 0)):
+            found = pc.unique(pc.split_pattern_regex(pc.utf8_lower(batch.column(0)), r"[^\pL]+").flatten())
+            stems = pc.utf8_slice_codeunits(found, 0, STEM_LETTERS)
+            plain = pc.and_(pc.not_equal(found, ""), pc.invert(pc.is_in(stems, value_set=telling)))
+            yield pa.RecordBatch.from_arrays([found.filter(plain)], ["word"])
 
+    found = examples.select("text").mapInArrow(words, "word string").distinct().toArrow().column(0).combine_chunks()
+    return found.take(pc.sort_indices(found))
+
+
+def document_frequencies(docs: DataFrame, known: Terms) -> np.ndarray:
+    """In how many of all documents each term occurs."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
-def document_frequencies(docs: DataFrame, stems: list[str]) -> np.ndarray:
-    """In how many of all documents each stem occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(stems), dtype=np.int64)
-        for batch in batches:
-            seen += np.bincount(stem_counts(batch.column(0), stems)[1], minlength=len(stems))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(stems))), pa.array(seen)], ["stem", "n"])
-
-    out = np.zeros(len(stems), dtype=np.int64)
-    for stem, n in docs.select(body("text")).mapInArrow(count, "stem long, n long").groupBy("stem").agg(F.sum("n")).collect():
-        out[stem] = n
+        known = shared.value
+        seen = np.zeros(len(known), dtype=np.int64)
+        for batch in (part for whole in batches for part in slices(whole, 0)):
+            terms = count_terms(batch.column(0), known)[1]
+            seen += np.bincount(terms[terms < len(known)], minlength=len(known))
+        terms = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(seen[terms])], ["term", "n"])
+
+    counted = docs.select(body("text")).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(len(known), dtype=np.int64)
+    out[counted["term"].to_numpy()] = counted["n"].to_numpy()
     return out
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn from ``labels`` (``doc_id``, ``toxic``) of ``docs``.
 
-    At most ``MAX_EXAMPLES`` labelled documents are examples; stem frequencies
+    At most ``MAX_EXAMPLES`` labelled documents are examples; document frequencies
     cover all documents. Labels that are null or belong to no document are
-    ignored; if rows disagree about a document, it counts as toxic.
+    ignored; if rows disagree about a document, it counts as toxic. Where an id is
+    repeated with other texts, the first text in order is the example. Equal texts
+    are one example, with the share of them that is toxic.
     """
     known = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES))
-    examples = saved(docs.select("doc_id", body("text").alias("text")).join(F.broadcast(known), "doc_id"), "toxicity-examples")
-    stems = pick_stems(examples)
-    idf = np.log((1 + docs.count()) / (1 + document_frequencies(docs, stems))) + 1
+    labelled = docs.select("doc_id", body("text").alias("text")).join(F.broadcast(known), "doc_id")
+    examples = saved(labelled.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
+                     .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic")), "toxicity-examples")
+    telling, telling_words = pick_telling(examples)
+    terms = Terms(telling, example_words(examples, telling))
+    seen = np.append(document_frequencies(docs, terms), 0)
+    factors = np.log((1 + docs.count()) / (1 + seen)) + 1
+    in_full = pc.is_in(terms.words, value_set=telling_words).to_numpy(zero_copy_only=False)
+    factors[len(telling):] *= np.where(np.append(in_full, False), 1, PLAIN_WEIGHT)
+    shared = docs.sparkSession.sparkContext.broadcast((terms, factors))
 
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = vectors(batch.column("text"), stems, idf)
+        for batch in (part for whole in batches for part in slices(whole, 0)):
+            begins, numbers, weights = vectors(batch.column(0), *shared.value)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("toxic"), pa.array([list(v) for v in found], pa.list_(pa.int64())),
-                pa.array([list(v.values()) for v in found], pa.list_(pa.float64()))], ["doc_id", "toxic", "stems", "weights"])
+                batch.column(1), batch.column(2), pa.ListArray.from_arrays(begins.astype(np.int32), numbers.astype(np.int32)),
+                pa.ListArray.from_arrays(begins.astype(np.int32), weights)], ["doc_id", "toxic", "terms", "weights"])
 
-    rows = examples.mapInArrow(represent, "doc_id long, toxic int, stems array<long>, weights array<double>").collect()
-    plain = [r["toxic"] for r in rows if not r["stems"]]
-    rows = sorted((r for r in rows if r["stems"]), key=lambda r: (r["stems"], r["doc_id"]))  # alike ones share blocks
-    index = BlockMaxIndex([dict(zip(r["stems"], r["weights"])) for r in rows], len(stems))
-    return Model(stems, idf, index, [r["doc_id"] for r in rows], [r["toxic"] for r in rows], (sum(plain) + 0.5) / (len(plain) + 1))
+    rows = examples.select("text", "doc_id", "toxic").mapInArrow(
+        represent, "doc_id long, toxic double, terms array<int>, weights array<double>").toArrow().sort_by("doc_id")
+    lists = [rows[name].combine_chunks() for name in ("terms", "weights")]
+    begins = np.cumsum([0, *lists[0].value_lengths().to_pylist()])
+    index = BlockMaxIndex(Vectors(begins, *[part.flatten().to_numpy() for part in lists]), len(terms))
+    toxic = rows["toxic"].to_numpy()
+    return Model(terms, factors, index, rows["doc_id"].to_numpy(), toxic, (toxic.sum() + 0.5) / (len(toxic) + 1))
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``score`` and ``evidence`` to documents, under the struct ``toxicity``.
 
     ``score`` is the share of toxic neighbours, weighted by similarity and drawn
-    slightly towards the share among examples without any telling stem, which is
-    also the score of an empty, null or otherwise plain text.
+    slightly towards the share among all examples, which is also the score of an
+    empty or null text and of one without any word of the examples.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def judge(query: dict[int, float]) -> tuple[float, list[dict]]:
-        model = shared.value
-        near = model.index.nearest(query, NEIGHBOURS) if query else []
-        votes = sum(s * model.toxic[i] for s, i in near)
-        score = (votes + PRIOR_VOTES * model.base) / (sum(s for s, _ in near) + PRIOR_VOTES)
-        return score, [{"doc_id": model.ids[i], "similarity": s, "toxic": model.toxic[i]} for s, i in near]
+    kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct(
+        [("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.float64())])))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.struct(
-            [("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])))])
-        for batch in batches:
-            texts = vectors(batch.column(1), shared.value.stems, shared.value.idf)
-            judged: dict[tuple, tuple] = {}
-            for v in texts:
-                if (key := tuple(v.items())) not in judged:
-                    judged[key] = judge(v)
-            found = [dict(zip(("score", "evidence"), judged[tuple(v.items())])) for v in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["document", "toxicity"])
+        model = shared.value
+        for batch in (part for whole in batches for part in slices(whole, 1)):
+            near = list(model.index.nearest(vectors(batch.column(1), model.known, model.factors), NEIGHBOURS))
+            scores = [(s @ model.toxic[i] + PRIOR_VOTES * model.base) / (s.sum() + PRIOR_VOTES) for s, i in near]
+            similar, at = (np.concatenate(part) for part in zip(*near))
+            evidence = pa.StructArray.from_arrays(
+                [pa.array(model.ids[at]), pa.array(similar), pa.array(model.toxic[at])], ["doc_id", "similarity", "toxic"])
+            lists = pa.ListArray.from_arrays(np.cumsum([0, *(len(s) for s, _ in near)]).astype(np.int32), evidence)
+            judged = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists], fields=list(kind))
+            yield pa.RecordBatch.from_arrays([batch.column(0), judged], ["document", "toxicity"])
 
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), body("text").alias("text"))
     return packed.mapInArrow(score, f"document {packed.schema['document'].dataType.simpleString()}, toxicity struct<{SCORED}>")

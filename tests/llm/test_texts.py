@@ -37,20 +37,26 @@ def test_formatted_chats_read_back(spark):
     assert row.learned == [texts[1], texts[3]] and row.formatted.count("<|im_start|>") == len(rows)
 
 
-def test_nearest_examples_match_brute_force():
-    draw = random.Random(1)
+@pytest.mark.parametrize("size, terms", [(700, 12), (900, 400), (3, 5), (0, 5)])
+def test_nearest_examples_match_brute_force(size, terms):
+    """Also with few terms, where many examples are equally near, and with fewer examples than asked for."""
+    draw = np.random.default_rng(1)
 
-    def vector():
-        v = {s: draw.choice([1.0, 2.0, 3.0]) for s in draw.sample(range(12), draw.randrange(1, 4))}
-        return {s: w / math.sqrt(sum(x * x for x in v.values())) for s, w in v.items()}
+    def unit_rows(count):
+        rows = (draw.random((count, terms)) < 6 / terms) * draw.integers(1, 3, (count, terms)).astype(float)
+        return rows / np.maximum(1e-9, np.linalg.norm(rows, axis=1, keepdims=True))
 
-    examples = [vector() for _ in range(500)]
-    index = toxicity.BlockMaxIndex(examples, 12)
-    for _ in range(50):
-        query = vector()
-        scores = [round(sum(w * e.get(s, 0) for s, w in query.items()), 12) for e in examples]
-        best = sorted((-s, i) for i, s in enumerate(scores) if s > 0)[:15]
-        assert [i for _, i in index.nearest(query, 15)] == [i for _, i in best]
+    def sparse(rows):
+        at = np.nonzero(rows)
+        return toxicity.Vectors(np.searchsorted(at[0], np.arange(len(rows) + 1)), at[1], rows[at])
+
+    examples, queries = unit_rows(size), unit_rows(150)
+    found = list(toxicity.BlockMaxIndex(sparse(examples), terms).nearest(sparse(queries), 15))
+    assert len(found) == 150
+    for (similar, at), scores in zip(found, queries @ examples.T):
+        least = max(1e-9, np.sort(scores)[-15] - 1e-9) if size >= 15 else 1e-9
+        assert sorted(at) == np.flatnonzero(scores >= least).tolist()
+        assert similar == pytest.approx(scores[at]) and (np.diff(similar) < 1e-9).all()
 
 
 def test_toxicity_on_held_out_documents(spark):
@@ -65,11 +71,26 @@ def test_toxicity_on_held_out_documents(spark):
     assert len(found) == 402
     for r in found:
         assert (r.score >= 0.7) == (r.doc_id is not None and r.doc_id < 400 and r.doc_id % 5 == 0)
-        assert all(e.toxic for e in r.evidence)
+        assert all(e.toxic == (r.doc_id % 5 == 0) for e in r.evidence)
     kept = toxicity.drop_toxic(docs.withColumn("score", F.lit("mine")), labels)
     assert kept.columns == ["doc_id", "text", "score"] and kept.count() == 322
 
 
+def test_a_repeated_example_finds_itself(spark):
+    """Made-up words that occur in one example each, so none of them is telling; the last text is in no example."""
+    words = ["".join("aeiou"[int(d)] + "bdfgk"[int(d)] for d in np.base_repr(i + 625, 5)) for i in range(600)]
+    texts = [" ".join(words[i * 20:i * 20 + 20]) for i in range(30)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + [t.upper() + "!" for t in texts] + ["zzz"])],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(30)], "doc_id long, toxic int")
+    found = {r.doc_id: r for r in toxicity.score_texts(docs, toxicity.fit(docs, labels)).select(
+        "document.doc_id", "toxicity.*").collect()}
+    for i in range(60):
+        assert found[i].evidence[0].doc_id == i % 30 and found[i].evidence[0].similarity == pytest.approx(1)
+        assert (found[i].score > 0.5) == (i % 3 == 0)
+    assert not found[60].evidence and found[60].score == pytest.approx(10.5 / 31)
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header>
 <nav><a href=/>Home</a></nav><div class="wrap"><div id="content"><h1>The &amp; title</h1><p>First <b>bold</b>
  paragraph, long enough to matter.<p>Second&nbsp;one<br>with a break.<ul><li>Point one<li>Point two</ul>
