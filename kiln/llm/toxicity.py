@@ -13,11 +13,14 @@ score.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,26 +167,39 @@ def count_terms(texts: pa.Array, known: Terms) -> tuple[np.ndarray, np.ndarray,
     return keys // span, keys % span, counts
 
 
-def vectors(texts: pa.Array, known: Terms, factors: np.ndarray) -> Vectors:
-    """Unit TF-IDF vectors of the texts.
+def unit_vectors(size: int, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> Vectors:
+    """TF-IDF vectors of ``size`` texts from the sorted row, term and count of their terms.
 
     ``factors`` has the weight of every term and, last, that of words outside the examples. Those
     can't make an example nearer, so they only count for the length of a vector.
     """
-    rows, terms, counts = count_terms(texts, known)
-    weights = (1 + np.log(counts)) * factors[np.minimum(terms, len(known))]
-    lengths = np.sqrt(np.bincount(rows, weights ** 2, len(texts)))
-    own = terms < len(known)
-    return Vectors(np.searchsorted(rows[own], np.arange(len(texts) + 1)), terms[own], (weights / lengths[rows])[own])
+    known = len(factors) - 1
+    weights = (1 + np.log(counts.astype(float))) * factors[np.minimum(terms, known)]
+    lengths = np.sqrt(np.bincount(rows, weights ** 2, size))
+    own = terms < known
+    return Vectors(np.searchsorted(rows[own], np.arange(size + 1)), terms[own], (weights / lengths[rows])[own])
 
 
-class Model(NamedTuple):
+@dataclass
+class Model:
+    """The examples by the counts of their terms; each Python worker builds the larger index from them once."""
+
     known: Terms
     factors: np.ndarray
-    index: BlockMaxIndex
+    sizes: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    base: float
+
+    @property
+    def base(self) -> float:
+        return (self.toxic.sum() + 0.5) / (len(self.toxic) + 1)
+
+    @cached_property
+    def index(self) -> BlockMaxIndex:
+        rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return BlockMaxIndex(unit_vectors(len(self.sizes), rows, self.terms, self.counts, self.factors), len(self.known))
 
 
 def pick_telling(examples: DataFrame) -> tuple[pa.Array, pa.Array]:
@@ -223,10 +239,8 @@ def example_words(examples: DataFrame, telling: pa.Array) -> pa.Array:
     return found.take(pc.sort_indices(found))
 
 
-def document_frequencies(docs: DataFrame, known: Terms) -> np.ndarray:
-    """In how many of all documents each term occurs."""
-    shared = docs.sparkSession.sparkContext.broadcast(known)
-
+def document_frequencies(docs: DataFrame, terms: int, shared: Broadcast) -> np.ndarray:
+    """In how many of all documents each of the ``shared`` terms occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         seen = np.zeros(len(known), dtype=np.int64)
@@ -237,7 +251,7 @@ def document_frequencies(docs: DataFrame, known: Terms) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(seen[terms])], ["term", "n"])
 
     counted = docs.select(body("text")).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(len(known), dtype=np.int64)
+    out = np.zeros(terms, dtype=np.int64)
     out[counted["term"].to_numpy()] = counted["n"].to_numpy()
     return out
 
@@ -254,30 +268,31 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     known = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES))
     labelled = docs.select("doc_id", body("text").alias("text")).join(F.broadcast(known), "doc_id")
-    examples = saved(labelled.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic"))
-                     .groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic")), "toxicity-examples")
+    single = saved(labelled.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")), "toxicity-labelled")
+    distinct = single.groupBy(F.sha2("text", 256)).agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic"))
+    examples = single.select("doc_id", "text").join(F.broadcast(saved(distinct.select("doc_id", "toxic"), "toxicity-examples")), "doc_id")
     telling, telling_words = pick_telling(examples)
     terms = Terms(telling, example_words(examples, telling))
-    seen = np.append(document_frequencies(docs, terms), 0)
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+    seen = np.append(document_frequencies(docs, len(terms), shared), 0)
     factors = np.log((1 + docs.count()) / (1 + seen)) + 1
     in_full = pc.is_in(terms.words, value_set=telling_words).to_numpy(zero_copy_only=False)
     factors[len(telling):] *= np.where(np.append(in_full, False), 1, PLAIN_WEIGHT)
-    shared = docs.sparkSession.sparkContext.broadcast((terms, factors))
 
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, 0)):
-            begins, numbers, weights = vectors(batch.column(0), *shared.value)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(1), batch.column(2), pa.ListArray.from_arrays(begins.astype(np.int32), numbers.astype(np.int32)),
-                pa.ListArray.from_arrays(begins.astype(np.int32), weights)], ["doc_id", "toxic", "terms", "weights"])
+            rows, numbers, counts = count_terms(batch.column(0), shared.value)
+            begins = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(begins, part.astype(np.int32)) for part in (numbers, counts)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), *lists], ["doc_id", "toxic", "terms", "counts"])
 
     rows = examples.select("text", "doc_id", "toxic").mapInArrow(
-        represent, "doc_id long, toxic double, terms array<int>, weights array<double>").toArrow().sort_by("doc_id")
-    lists = [rows[name].combine_chunks() for name in ("terms", "weights")]
-    begins = np.cumsum([0, *lists[0].value_lengths().to_pylist()])
-    index = BlockMaxIndex(Vectors(begins, *[part.flatten().to_numpy() for part in lists]), len(terms))
-    toxic = rows["toxic"].to_numpy()
-    return Model(terms, factors, index, rows["doc_id"].to_numpy(), toxic, (toxic.sum() + 0.5) / (len(toxic) + 1))
+        represent, "doc_id long, toxic double, terms array<int>, counts array<int>").toArrow().sort_by("doc_id")
+    shared.destroy()
+    numbers, counts = (rows[name].combine_chunks() for name in ("terms", "counts"))
+    flat = counts.flatten().to_numpy()
+    return Model(terms, factors, counts.value_lengths().to_numpy(), numbers.flatten().to_numpy(),
+                 flat.astype(np.min_scalar_type(flat.max(initial=0))), rows["doc_id"].to_numpy(), rows["toxic"].to_numpy())
 
 
 def score_texts(docs: DataFrame, model: Model) -> DataFrame:
@@ -294,7 +309,8 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in (part for whole in batches for part in slices(whole, 1)):
-            near = list(model.index.nearest(vectors(batch.column(1), model.known, model.factors), NEIGHBOURS))
+            queries = unit_vectors(len(batch), *count_terms(batch.column(1), model.known), model.factors)
+            near = list(model.index.nearest(queries, NEIGHBOURS))
             scores = [(s @ model.toxic[i] + PRIOR_VOTES * model.base) / (s.sum() + PRIOR_VOTES) for s, i in near]
             similar, at = (np.concatenate(part) for part in zip(*near))
             evidence = pa.StructArray.from_arrays(
