@@ -47,10 +47,10 @@ PRIOR_VOTES = 0.5
 REJECT_FROM = 0.7
 BLOCK = 256
 #: Words in at least this share of the examples are kept as a table, as their lists would name most examples.
-COMMON_SHARE = 0.05
+COMMON_SHARE = 0.1
 #: Similarities closer than this are equal.
 SAME = 1e-9
-QUERIES_AT_ONCE = 64
+QUERIES_AT_ONCE = 256
 
 SCORED = "score:double,evidence:array<struct<doc_id:bigint,similarity:double,toxic:double>>"
 
@@ -91,7 +91,7 @@ class BlockMaxIndex:
         self.starts = np.arange(0, self.size, BLOCK)
         self.highest = np.array([self.table[s:s + BLOCK].max(axis=0) for s in self.starts]).reshape(len(self.starts), table.shape[1])
 
-        place = np.empty(self.size, dtype=np.int32)
+        place = np.empty(self.size, dtype=np.int64)
         place[self.order] = np.arange(self.size)
         listed = np.flatnonzero(~tabled)
         listed = listed[np.argsort(examples.terms[listed], kind="stable")]
