@@ -194,7 +194,8 @@ def monthly_snapshots_frame(contracts: DataFrame, histories: dict[str, DataFrame
         spans = month_spans(histories[table], HKEY, ts, first, last, {value: alias})
         spans = spans.withColumnRenamed(HKEY, f"{alias}_id").withColumnRenamed("__m", f"{alias}_m")
         cond = (out.ID_Contracts == spans[f"{alias}_id"]) & (out["__m"] == spans[f"{alias}_m"])
-        out = out.join(spans, cond, "left")
+        # The planner takes the spans for as small as their history and would broadcast every month of it.
+        out = out.join(spans.hint("merge"), cond, "left")
     return out.select(month_end(F.col("__m")).alias("SnapshotDate"), "ID_Contracts",
                       _current_or_history("Status", "__s").alias("Status"),
                       _current_or_history("MonthlyPayments", "__p").alias("MonthlyPayment"),
@@ -379,7 +380,8 @@ def payment_arrears(spark: SparkSession, base_dir: str, first: str = FIRST_MONTH
                               .select("ID_Payment", "Contract_ID", "PaymentDate", "PaymentAmount"))
             .groupBy(F.col("Contract_ID").alias("ID_Contracts"), month_index(F.col("PaymentDate")).alias("__m"))
             .agg(F.sum("PaymentAmount").alias("__paid")))
-    out = months.join(due, ["ID_Contracts", "__m"], "left").join(paid, ["ID_Contracts", "__m"], "left")
+    # The planner takes the amounts due for as small as their history and would broadcast every month of it.
+    out = months.join(due.hint("merge"), ["ID_Contracts", "__m"], "left").join(paid, ["ID_Contracts", "__m"], "left")
     due_amount = F.coalesce(F.col("__due"), F.col("MonthlyPayments"))
     received = F.coalesce(F.col("__paid"), F.lit(0).cast("decimal(28,2)"))
     return out.select("ID_Contracts", F.floor(F.col("__m") / 12).cast("int").alias("Year"),

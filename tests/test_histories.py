@@ -106,3 +106,11 @@ def test_monthly_snapshots_equal_single_ones_in_a_closed_range(spark, tiny):
         found = months.filter(F.col("SnapshotDate") == day).drop("SnapshotDate")
         expected = histories.contract_snapshot(spark, tiny, day.isoformat())
         assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect())) != []
+
+
+def test_monthly_values_are_never_broadcast(spark, tiny):
+    # A history that is small itself grows with every month its values last.
+    snapshots = histories.monthly_snapshots_frame(spark.read.parquet(f"{tiny}/contracts.parquet"),
+                                                  histories._histories(spark, tiny), 2020 * 12, 2024 * 12)
+    plan = snapshots._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
