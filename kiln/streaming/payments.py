@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kiln.functions.dates import month_label
-from kiln.session import job_dir, ship_package, state_partitions
+from kiln.session import job_dir, ship_package, state_partitions, table_source
 from kiln.sources.tables import RENTAL_SCHEMAS, read_table
 from kiln.sources.writers import committed_attempts, new_attempt, path_exists
 
@@ -90,7 +90,7 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 def ingest_payments_stream(spark: SparkSession, base_dir: str, sink_root: str | None = None) -> DataFrame:
     """Stream the payments table into a clean payments table, exactly once."""
     root = sink_root or job_dir(spark, "ingest_payments_stream")
-    stream = payment_stream(spark, base_dir, "payments.parquet")
+    stream = payment_stream(spark, table_source(base_dir, "payments"))
     return ingest_payments_stream_into(spark, stream, read_table(spark, base_dir, "contracts"), root)
 
 
@@ -151,4 +151,4 @@ def current_revenue(spark: SparkSession, sink_root: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, base_dir: str, sink_root: str | None = None) -> DataFrame:
     """Monthly revenue kept current from the payment stream, one upserted row per month."""
     root = sink_root or job_dir(spark, "stream_monthly_revenue")
-    return stream_monthly_revenue_into(spark, payment_stream(spark, base_dir, "payments.parquet"), root)
+    return stream_monthly_revenue_into(spark, payment_stream(spark, table_source(base_dir, "payments")), root)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import linalg
-from kiln.session import job_dir, ship_package, state_partitions
+from kiln.session import job_dir, ship_package, state_partitions, table_source
 from kiln.sources.images import PIXELS
 from kiln.sources.tables import LEARNING_SCHEMAS
 from kiln.sources.writers import committed_attempts, new_attempt
@@ -72,4 +72,4 @@ def components_from_state(spark: SparkSession, state_root: str, k: int = 10) ->
 def streaming_pca_moments(spark: SparkSession, base_dir: str, state_root: str | None = None) -> DataFrame:
     """Components of the training images read as a stream from the image table."""
     root = state_root or job_dir(spark, "streaming_pca_moments")
-    return streaming_pca_into(spark, image_stream(spark, base_dir, "garment_images.parquet"), root)
+    return streaming_pca_into(spark, image_stream(spark, table_source(base_dir, "garment_images")), root)

@@ -70,3 +70,12 @@ def test_streaming_pca_equals_batch(spark, tiny, tmp_path):
     for c in range(5):
         assert got[c]["explained_variance"] == pytest.approx(want[c]["explained_variance"], rel=1e-8)
         assert abs(np.dot(got[c]["loadings"], want[c]["loadings"])) == pytest.approx(1.0, abs=1e-6)
+
+
+def test_streams_read_tables_of_several_part_files(spark, tiny, tmp_path):
+    for name, order in (("payments", "RecordedAt"), ("garment_images", "image_id")):
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        _stage(os.path.join(tiny, f"{name}.parquet"), folder, 3, order)
+    assert_matches_sql(streams.stream_monthly_revenue(spark, str(tmp_path)), tiny, reports.MONTHLY_REVENUE_SQL)
+    assert pca_stream.streaming_pca_moments(spark, str(tmp_path)).count() == 10
