@@ -136,3 +136,17 @@ def test_log_factorial_matches_lgamma(spark):
     got = df.select("k", metrics.log_factorial(F.col("k")).alias("v")).collect()
     for r in got:
         assert r["v"] == pytest.approx(math.lgamma(r["k"] + 1), rel=1e-12, abs=1e-12)
+
+
+def test_vectors_are_not_copied_for_their_partners(spark):
+    df = spark.createDataFrame([(i, [float(i), 0.5]) for i in range(9)], "id long, v array<double>")
+    found = neighbors.blocked_knn(df, df, "id", "id", "v", 2, 2, block_rows=2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Generate" not in plan
+    assert sorted((r.q, r.n) for r in found.collect() if r.q != r.n) == [(0, 1), *((i, i - 1) for i in range(1, 9))]
+
+
+def test_distance_of_another_column(spark):
+    df = spark.createDataFrame([(i, [float(i)], [10 * i, 0]) for i in range(6)], "id long, z array<double>, v array<int>")
+    found = neighbors.blocked_knn(df, df, "id", "id", "z", 1, 3, block_rows=2, true=("v", 2)).filter("q = 2").orderBy("rank").collect()
+    assert [(r.n, r.distance) for r in found] == [(2, 0.0), (1, 10.0), (3, 10.0)]
