@@ -19,6 +19,7 @@ stay exactly zero.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +30,9 @@ from pyspark.sql import types as T
 
 from kiln.operators.dense import list_column
 from kiln.operators.gradient import SUM_SCHEMA, _emit, _sum_cells
-from kiln.operators.linalg import arrow_matrix
+from kiln.operators.linalg import PART_ROWS, arrow_matrix, parts, stored_matrix
+
+Features = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass
@@ -90,14 +93,19 @@ def objective(spec: LinearSpec, f: np.ndarray, y: np.ndarray) -> float:
 
 def fit_linear(shards: DataFrame, x_col: str, y_col: str, dim: int, spec: LinearSpec, epochs: int,
                seed: int, classes: list | None = None, scale: float = 1.0, tol: float | None = None,
-               log=None, patience: int = 5) -> dict:
+               log=None, patience: int = 5, features: Features | None = None, outputs: int | None = None) -> dict:
     """Fit by per-shard steps and averaging. Returns weights, intercepts and a fit report.
 
+    With ``features`` the model is fitted on what that function makes of the scaled rows,
+    ``outputs`` numbers each. They are computed as they are needed and never stored.
+
     With ``tol`` the loop stops once the mean loss of a row and output has not
     fallen by ``tol`` below its best for ``patience`` epochs (``converged`` is True).
     """
     sc = shards.sparkSession.sparkContext
-    w, b, t0 = np.zeros((dim, spec.outputs)), np.zeros(spec.outputs), 0
+    w, b, t0 = np.zeros((outputs or dim, spec.outputs)), np.zeros(spec.outputs), 0
+    mapped = sc.broadcast(features)
+    at_once = spec.batch * max(1, PART_ROWS // spec.batch)
     history, best, waited = [], np.inf, 0
     while len(history) < epochs and waited < patience:
         bc = sc.broadcast((w, b, t0))
@@ -111,30 +119,33 @@ def fit_linear(shards: DataFrame, x_col: str, y_col: str, dim: int, spec: Linear
             for bt in batches:
                 if not bt.num_rows:
                     continue
-                x = arrow_matrix(bt, x_col, dim) * scale
+                stored = stored_matrix(bt, x_col, dim)
                 col = bt.column(y_col)
                 flat = col.flatten() if pa.types.is_list(col.type) else col
                 y = _targets(flat.to_numpy(zero_copy_only=False), bt.num_rows, classes)
-                order = rng.permutation(len(x))
-                for s in range(0, len(x), spec.batch):
-                    idx = order[s:s + spec.batch]
+                order = rng.permutation(len(stored))
+                for s in range(0, len(stored), spec.batch):
+                    if s % at_once == 0:
+                        x = stored[order[s:s + at_once]].astype(np.float64) * scale
+                        x = mapped.value(x) if mapped.value else x
+                    rows, targets = x[s % at_once:s % at_once + spec.batch], y[order[s:s + spec.batch]]
                     t += 1
                     count += 1
                     if spec.schedule == "inverse":
                         lr = spec.eta0 / (1.0 + spec.eta0 * max(spec.l2, 1e-12) * t)
                     else:
                         lr = spec.eta0 / t ** 0.25
-                    f = x[idx] @ w_ + b_
-                    loss += objective(spec, f, y[idx])
-                    g = _grad(spec, f, y[idx])
-                    w_ -= lr * (x[idx].T @ g + spec.l2 * w_)
+                    f = rows @ w_ + b_
+                    loss += objective(spec, f, targets)
+                    g = _grad(spec, f, targets)
+                    w_ -= lr * (rows.T @ g + spec.l2 * w_)
                     b_ -= lr * g.sum(axis=0)
                     if spec.l1 > 0:
                         w_ = np.sign(w_) * np.maximum(np.abs(w_) - lr * spec.l1, 0.0)
                     if spec.average:
                         aw += (w_ - aw) / count
                         ab += (b_ - ab) / count
-                n += len(x)
+                n += len(stored)
             if spec.average:
                 w_, b_ = aw, ab
             yield _emit(np.concatenate([w_.ravel(), b_]) * n, {-1: float(n), -2: loss, -3: float(count * n)})
@@ -153,22 +164,22 @@ def fit_linear(shards: DataFrame, x_col: str, y_col: str, dim: int, spec: Linear
         if tol is not None:
             waited = waited + 1 if loss > best - tol else 0
         best = min(best, loss)
+    mapped.unpersist()
     return {"w": w, "b": b, "epochs": len(history), "converged": waited >= patience, "loss": history}
 
 
 def decision_scores(df: DataFrame, x_col: str, dim: int, w: np.ndarray, b: np.ndarray, keep: list[str],
-                    scale: float = 1.0, out: str = "scores") -> DataFrame:
-    """x.W + b for every row as an array column (per Arrow batch)."""
+                    scale: float = 1.0, out: str = "scores", features: Features | None = None) -> DataFrame:
+    """x.W + b for every row as an array column, where x is what ``features`` makes of the scaled row."""
     fields = [f for f in df.schema.fields if f.name in keep]
     schema = T.StructType(fields + [T.StructField(out, T.ArrayType(T.DoubleType()))])
-    bc = df.sparkSession.sparkContext.broadcast((w, b))
+    bc = df.sparkSession.sparkContext.broadcast((w, b, features))
 
     def run(batches):
-        for bt in batches:
-            if bt.num_rows == 0:
-                continue
-            ww, bb = bc.value
-            s = arrow_matrix(bt, x_col, dim) * scale @ ww + bb
+        for bt in parts(batches):
+            ww, bb, map_rows = bc.value
+            x = arrow_matrix(bt, x_col, dim) * scale
+            s = (map_rows(x) if map_rows else x) @ ww + bb
             yield pa.RecordBatch.from_arrays([bt.column(k) for k in keep] + [list_column(s)], names=keep + [out])
     return df.select(*keep, x_col).mapInArrow(run, schema)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +134,14 @@ def test_isolation_forest_isolates_the_outlier(spark):
     scores = {r["ID_Contracts"]: r["score"] for r in isolation_forest(df, n_trees=50, seed=1).collect()}
     assert min(scores, key=scores.get) == 4
     assert all(-0.5 <= s <= 0.5 for s in scores.values())
+
+
+def test_features_computed_in_training_equal_stored_ones(spark):
+    rows = [(i, i % 2, [math.sin(i), math.cos(3 * i)]) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, y int, x array<double>").coalesce(1)
+    spec = linear.LinearSpec("hinge", 2, l2=1e-3, eta0=0.1)
+    stored = df.select("y", F.array(F.col("x")[0] + F.col("x")[1], F.col("x")[0] * F.col("x")[1], F.col("x")[1]).alias("x"))
+    want = linear.fit_linear(stored, "x", "y", 3, spec, 3, 0, [0, 1])
+    got = linear.fit_linear(df, "x", "y", 2, spec, 3, 0, [0, 1], outputs=3,
+                            features=lambda x: np.column_stack([x[:, 0] + x[:, 1], x[:, 0] * x[:, 1], x[:, 1]]))
+    assert np.allclose(got["w"], want["w"]) and np.allclose(got["b"], want["b"])
