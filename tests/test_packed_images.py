@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+
+from kiln.plans.garment_models import PIXEL_GROUP, _best_stumps, _weigh_values
 from kiln.sources.images import PIXELS, packed_split, valid_labels, valid_split
 
 
@@ -19,3 +23,15 @@ def test_packed_images_are_the_valid_ones(spark):
         assert len(packed) == len(want)
         assert {r["image_id"]: (r["label"], bytes(r["pixels"])) for r in packed} == want
         assert sorted(map(tuple, valid_labels(_images(spark), split).collect())) == sorted((i, v[0]) for i, v in want.items())
+
+
+def test_boosting_sends_only_the_best_stump_of_each_pixel_group():
+    """Made-up images whose class is told by pixel 60 alone."""
+    y = np.arange(40) % 2
+    x = np.zeros((40, PIXELS), np.uint8)
+    x[:, 60] = 100 + 50 * y
+    batch = pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x]), pa.array(y)], ["pixels", "label"])
+    found = [b.to_pylist()[0] for b in _best_stumps(_weigh_values([batch, batch], [], 256), 256)]
+    assert len(found) == PIXELS // PIXEL_GROUP
+    best = max(found, key=lambda r: r["kept"])
+    assert best == {"pixel": 60, "bin": 100, "kept": 80.0, "total": 80.0, "left": 0, "right": 1}
