@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kiln.operators import linear, newton, proximal, trees
 from kiln.plans import contract_models
 from kiln.plans.contract_models import elliptic_envelope, isolation_forest, polynomial_features, polynomial_fit
+from kiln.plans.garment_models import FourierMap, fourier_features, fourier_weights
 
 from .helpers import assert_matches_sql
 
@@ -140,8 +141,9 @@ def test_features_computed_in_training_equal_stored_ones(spark):
     rows = [(i, i % 2, [math.sin(i), math.cos(3 * i)]) for i in range(200)]
     df = spark.createDataFrame(rows, "id long, y int, x array<double>").coalesce(1)
     spec = linear.LinearSpec("hinge", 2, l2=1e-3, eta0=0.1)
-    stored = df.select("y", F.array(F.col("x")[0] + F.col("x")[1], F.col("x")[0] * F.col("x")[1], F.col("x")[1]).alias("x"))
-    want = linear.fit_linear(stored, "x", "y", 3, spec, 3, 0, [0, 1])
-    got = linear.fit_linear(df, "x", "y", 2, spec, 3, 0, [0, 1], outputs=3,
-                            features=lambda x: np.column_stack([x[:, 0] + x[:, 1], x[:, 0] * x[:, 1], x[:, 1]]))
+    cosines = FourierMap(*fourier_weights(2, 3, 1.0, 0))
+    stored = fourier_features(df, "x", 2, cosines.w, cosines.b, ["y"])
+    want = linear.fit_linear(stored, "features", "y", 3, spec, 3, 0, [0, 1])
+    got = linear.fit_linear(df, "x", "y", 2, spec, 3, 0, [0, 1], features=cosines, outputs=3)
     assert np.allclose(got["w"], want["w"]) and np.allclose(got["b"], want["b"])
+
