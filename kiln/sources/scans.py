@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.linalg import parts
 from kiln.session import job_dir
 from kiln.sources.tables import read_table
 from kiln.sources.writers import write_version
@@ -17,6 +19,7 @@ from kiln.sources.writers import write_version
 # A file name and a digit, each plain or in double quotes (a doubled quote stands for one).
 ANNOTATION = r'\A(?:"(?:[^"]++|"")++"|[^",]+),(?:"[0-9]"|[0-9])\z'
 IMAGE_TYPE = "channels int, height int, width int, pixels array<int>"
+FILES_AT_ONCE = 256
 PNG_START = b"\x89PNG\r\n\x1a\n"
 PNG_CHANNELS = {0: 1, 2: 3}  # colour type: grey, RGB
 
@@ -59,11 +62,14 @@ def read_png(content: bytes | None) -> tuple[int, int, int, np.ndarray] | None:
     return channels, height, width, planes.ravel().astype(np.int32)
 
 
-def _decode(contents: pd.Series) -> pd.DataFrame:
-    images = [read_png(c) or (None, None, None, None) for c in contents]
-    columns = list(zip(*images)) or [()] * 4
-    frame = {name: pd.array(values, "Int32") for name, values in zip(("channels", "height", "width"), columns)}
-    return pd.DataFrame(frame | {"pixels": pd.Series(columns[3], dtype=object)})
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decode files a few hundred at a time, as images take many times the memory of their files."""
+    for batch in parts(batches, FILES_AT_ONCE):
+        images = [read_png(c) or (None, None, None, None) for c in batch.column("content").to_pylist()]
+        *sizes, pixels = zip(*images)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("file_name"), *[pa.array(s, pa.int32()) for s in sizes], pa.array(pixels, pa.list_(pa.int32()))],
+            ["file_name", "channels", "height", "width", "pixels"])
 
 
 def reconcile_annotations(annotations: DataFrame, files: DataFrame) -> DataFrame:
@@ -80,14 +86,14 @@ def reconcile_annotations(annotations: DataFrame, files: DataFrame) -> DataFrame
         "line_id", "line", "f.file_name", F.col("f.label").cast("int").alias("label"))
     bad = lines.filter("NOT good").select("line_id", "line", F.lit("bad_line").alias("status"))
 
-    decode = F.pandas_udf(_decode, IMAGE_TYPE)
     first = Window.partitionBy("file_name").orderBy("file_id")
     images = (files.select("file_name", "file_id", "content").withColumn("place", F.row_number().over(first))
-              .filter("place = 1").select("file_name", F.lit(True).alias("found"), decode("content").alias("image")))
+              .filter("place = 1").select("file_name", "content").mapInArrow(_decode, f"file_name string, {IMAGE_TYPE}")
+              .withColumn("found", F.lit(True)))
     status = (F.when(F.col("found").isNull(), "missing_file")
-              .when(F.col("image.channels").isNull(), "unreadable_file").otherwise("ok"))
+              .when(F.col("channels").isNull(), "unreadable_file").otherwise("ok"))
     return (good.join(images, "file_name", "left")
-            .select("line_id", "line", "file_name", "label", status.alias("status"), "image.*")
+            .select("line_id", "line", "file_name", "label", status.alias("status"), "channels", "height", "width", "pixels")
             .unionByName(bad, allowMissingColumns=True))
 
 

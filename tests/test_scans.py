@@ -6,8 +6,10 @@ import os
 import struct
 import zlib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from kiln.sources import scans
 from kiln.sources.scans import read_png, reconcile_annotations, reconcile_image_annotations
 from kiln.sources.writers import read_latest
 
@@ -51,3 +53,13 @@ def test_unusable_annotations_are_written(spark, tiny, tmp_path):
     assert rows.count() == spark.read.parquet(os.path.join(tiny, "scan_annotations.parquet")).count()
     assert rows.filter((F.col("status") == "ok") & (F.size("pixels") != F.expr("channels * height * width"))).count() == 0
     assert read_latest(spark, str(tmp_path / "unusable")).count() == rows.filter("status <> 'ok'").count()
+
+
+def test_files_are_decoded_in_small_pieces():
+    """Made-up files, none of them an image: each still gives a row."""
+    names = [f"{i}.png" for i in range(600)]
+    batch = pa.RecordBatch.from_arrays([pa.array(names), pa.array([b"no image", None] * 300)], ["file_name", "content"])
+    found = list(scans._decode([batch]))
+    assert max(b.num_rows for b in found) <= scans.FILES_AT_ONCE
+    assert [n for b in found for n in b.column("file_name").to_pylist()] == names
+    assert all(b.column("pixels").null_count == b.num_rows for b in found)
