@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from kiln.operators import linalg
 from kiln.operators import dense
 from kiln.plans import garment, networks
 
@@ -99,3 +101,9 @@ def test_backward_fixture():
 def test_gradient_descent_loss_never_increases(spark, tiny):
     losses = [r["loss"] for r in networks.linear_gradient_descent(spark, tiny).orderBy("epoch").collect()]
     assert all(b <= a + 1e-12 for a, b in zip(losses, losses[1:]))
+
+
+def test_network_scores_images_in_small_pieces():
+    pixels = pa.array([[i % 256] * 784 for i in range(2100)], pa.list_(pa.int32()))
+    sizes = [b.num_rows for b in linalg.parts([pa.RecordBatch.from_arrays([pixels], ["pixels"])])]
+    assert sizes == [1024, 1024, 52]
