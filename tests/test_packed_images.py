@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from kiln.operators.gradient import _sum_cells
+from kiln.plans import garment_models
 from kiln.plans.garment_models import PIXEL_GROUP, _best_stumps, _weigh_values
 from kiln.sources.images import PIXELS, packed_split, valid_labels, valid_split
 
@@ -35,3 +37,22 @@ def test_boosting_sends_only_the_best_stump_of_each_pixel_group():
     assert len(found) == PIXELS // PIXEL_GROUP
     best = max(found, key=lambda r: r["kept"])
     assert best == {"pixel": 60, "bin": 100, "kept": 80.0, "total": 80.0, "left": 0, "right": 1}
+
+
+def test_sums_reach_the_driver_once(spark, monkeypatch):
+    """However many tasks add up, the driver gets as many numbers as the sum has."""
+    seen, collect = [], type(spark.range(1)).toArrow
+    monkeypatch.setattr(type(spark.range(1)), "toArrow", lambda df: seen.append(collect(df)) or seen[-1])
+    partial = spark.range(0, 20, 1, 10).selectExpr("transform(sequence(1, 19), i -> double(i * id)) vector", "array(-1L) keys", "array(1D) metrics")
+    total, scalars = _sum_cells(partial, 19)
+    assert total.tolist() == [190.0 * i for i in range(1, 20)] and scalars == {-1: 20.0}
+    assert sum(len(v) for v in seen[0]["vector"].to_pylist()) == 19
+
+
+def test_vectors_lie_in_partitions_sized_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(garment_models, "VECTOR_ROWS", 2)
+    rows = packed_split(_images(spark), "train")
+    vectors = garment_models._vectors(rows, 0.5)
+    assert vectors.rdd.getNumPartitions() == 10
+    want = {r["image_id"]: [v * 0.5 for v in r["pixels"]] for r in rows.collect()}
+    assert {r["image_id"]: r["features"].toArray().tolist() for r in vectors.collect()} == want
