@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.operators import metrics, neighbors
+from kiln.operators import blocks, metrics, neighbors
 from kiln.plans.garment import contingency
 from kiln.plans.neighbours import local_outlier_factor
 
@@ -150,3 +150,11 @@ def test_distance_of_another_column(spark):
     df = spark.createDataFrame([(i, [float(i)], [10 * i, 0]) for i in range(6)], "id long, z array<double>, v array<int>")
     found = neighbors.blocked_knn(df, df, "id", "id", "z", 1, 3, block_rows=2, true=("v", 2)).filter("q = 2").orderBy("rank").collect()
     assert [(r.n, r.distance) for r in found] == [(2, 0.0), (1, 10.0), (3, 10.0)]
+
+
+def test_distances_in_single_precision_are_exact():
+    rng = np.random.default_rng(5)
+    a, b = rng.integers(0, 256, (40, 784)), rng.integers(0, 256, (30, 784))
+    a[0], a[1], b[0], b[1] = 0, 255, 255, 254
+    found = blocks.squared_distances(a.astype(np.float32), b.astype(np.float32))
+    assert (found == ((a[:, None] - b[None, :]) ** 2).sum(axis=2)).all()
