@@ -87,3 +87,16 @@ def test_attribution_marks_the_pixels_that_decide(spark):
         block = np.zeros((28, 28), bool)
         block[4 + 8 * r.predicted:10 + 8 * r.predicted, 8:20] = True
         assert share[block.ravel()].sum() > share[~block.ravel()].sum() and r.blanked_probability < r.probability
+
+
+def test_scoring_bounds_the_rows_in_memory(spark):
+    class Bounded(dense.Perceptron):
+        def forward(self, params, x):
+            if len(x) > 1024:
+                raise MemoryError(f"{len(x)} rows at once")
+            return super().forward(params, x)
+
+    images = spark.range(0, 3000, 1, 1).selectExpr("id AS image_id", "array(id % 2, 1) AS pixels")
+    weights = [np.array([[2.0, 0.0], [0.0, 1.0]]), np.zeros(2)]
+    scored = gradient.score(images, "pixels", 2, weights, ["image_id"], Bounded())
+    assert scored.filter("predicted = 1 - image_id % 2").count() == 3000
